@@ -1,0 +1,21 @@
+"""Size-checked broadcast for small dimension sides of joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension sides (runs, catalog rows, batches) up to this many rows are
+# shipped to every task; beyond it the join falls back to a shuffle join
+# that adaptive execution may still convert or split for skew.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast only when its row count is proven small.
+
+    The count runs one cheap job over the (small) side; a large side is
+    returned unchanged so the planner picks a shuffle join.
+    """
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side
