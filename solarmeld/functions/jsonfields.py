@@ -68,3 +68,18 @@ def text_field(v: Column, name: str) -> Column:
 def result_code(doc: Column) -> Column:
     """The envelope's result code as text; the JSON number 1 reads as "1"."""
     return as_text(doc, "$.result_code")
+
+
+def evaluate_once(df, keep: list, **exprs):
+    """Add columns whose expressions run exactly once per row.
+
+    Catalyst pushes filters below projections by inlining the projected
+    expressions, so a JSON parse or a variant-to-map conversion that several
+    later filters read would be re-evaluated by each of them (and possibly
+    before an exchange meant to parallelise it).  Columns produced by a
+    generator are plain attributes that cannot be inlined, so the values are
+    emitted through ``inline`` of a one-element array.
+    """
+    from pyspark.sql import functions as F
+    packed = F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))
+    return df.select(*keep, F.inline(packed))

@@ -18,13 +18,16 @@ def latest_per_key(rows: DataFrame, key=READING_KEY, version=READING_VERSION,
     """Keep the row with the greatest version for every key.
 
     A NULL key part is one value.  Identical repeated rows (repeated landings)
-    collapse here too, so callers need no separate de-duplication.  The
-    filter on ``row_number() == 1`` is planned as a window group limit, which
-    also trims each key map-side before the exchange.
+    collapse here too, so callers need no separate de-duplication.  Planned
+    as one aggregation: ``max_by`` of the whole row by its version is merged
+    partially on each task before the exchange, so repeated versions of a
+    key never cross the network more than once per task.
     """
     keys = list(cluster or []) + [k for k in key if k not in (cluster or [])]
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in version])
-    return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    payload = [c for c in rows.columns if c not in keys]
+    order = F.struct(*[F.col(c) for c in version])
+    agg = rows.groupBy(*keys).agg(F.max_by(F.struct(*payload), order).alias("_row"))
+    return agg.select(*keys, "_row.*").select(*rows.columns)
 
 
 def in_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:

@@ -152,13 +152,18 @@ def reporting_periods(readings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_slots")).drop("_island")
 
 
-def unrequested_points(points: DataFrame) -> DataFrame:
-    """Point fields returned outside the request's point list."""
-    asked = F.split(J.as_text(F.try_parse_json("request"), "$.points"), ",")
-    rows = points.filter(F.col("point_id").isNotNull()).select(
-        "point_id", "device_ps_key", "fetched_at", asked.alias("_asked"))
-    outside = rows.filter(~F.coalesce(F.array_contains("_asked", F.col("point_id")), F.lit(False)))
-    return outside.groupBy("point_id").agg(
+def unrequested_points(valid: DataFrame) -> DataFrame:
+    """Point fields returned outside the request's point list.
+
+    ``valid`` holds valid records with ``requested`` (the request's point
+    ids).  The comparison runs per record, so only the unrequested fields
+    are exploded.
+    """
+    names = F.map_keys(point_fields(F.col("fields")))
+    asked = F.coalesce(F.col("requested"), F.array().cast("array<string>"))
+    extra = F.filter(names, lambda n: ~F.array_contains(asked, n))
+    rows = valid.select("device_ps_key", "fetched_at", F.explode(extra).alias("point_id"))
+    return rows.groupBy("point_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("device_ps_key").alias("n_devices"),
         F.min("fetched_at").alias("first_fetched"))
@@ -225,18 +230,16 @@ def orphan_readings(readings: DataFrame, devices: DataFrame) -> DataFrame:
 def ingest_counts(valid: DataFrame, batches: DataFrame) -> DataFrame:
     """Distinct records and point values per run, 7-day batch and hour slice.
 
-    ``valid``: valid records exploded to points, with run_id and request.
+    ``valid``: valid records exploded to points, with run_id and the
+    request's ``slice_start`` (see ``with_request_parts``).
     ``batches``: run_id, batch_start, batch_end.  A record's slice is its
     request's start hour and its batch the run batch holding that hour.
     Each level de-duplicates its own keys (partial aggregation before the
     exchange), so records re-fetched within a run count once.
     """
-    from solarmeld.functions.timeparse import compact_stamp
     from solarmeld.operators.sizing import broadcast_if_small
 
-    start = compact_stamp(J.as_text(F.try_parse_json("request"), "$.start_time_stamp"))
-    rows = valid.select("run_id", "device_ps_key", "timestamp", "point_id",
-                        floor_minutes(start, 60).alias("slice_start"))
+    rows = valid.select("run_id", "device_ps_key", "timestamp", "point_id", "slice_start")
     b = broadcast_if_small(batches.select("run_id", "batch_start", "batch_end"))
     placed = rows.join(b, (rows["run_id"] == b["run_id"])
                        & (F.to_date(rows["slice_start"]).between(b["batch_start"], b["batch_end"])))

@@ -15,7 +15,9 @@ from solarmeld.functions.timeparse import compact_stamp
 
 RESPONSE_META = ["response_id", "run_id", "ps_id", "attempt", "fetched_at"]
 # Columns carried from a response down to its long reading rows when present.
-CARRY = ("run_id", "ps_id", "request", "start_day", "end_day")
+# The request text is deliberately not carried: it is long, and the few
+# reports that need part of it derive that part per response first.
+CARRY = ("run_id", "ps_id", "start_day", "end_day", "slice_start", "requested")
 FRAGMENT_CHARS = 200
 
 # Response statuses, in the order they are tested.
@@ -47,44 +49,51 @@ def route(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Give every landed response one status.
 
     Adds ``status``, ``result_code`` and ``result_data`` (the payload object
-    as ``map<string, variant>``, NULL when absent or unusable).  Row count is
-    unchanged; repeated landings are not collapsed here.
+    as ``map<string, variant>``, NULL unless the status is 'ok').  Row count
+    is unchanged; repeated landings are not collapsed here.  The body is
+    parsed once, and the envelope fields are read from the parsed variant
+    once each.
     """
     base = [c for c in RESPONSE_META + ["request", "body", "error"] + list(keep)
             if c in responses.columns]
     parsed = responses.select(*base, J.parse_object(F.col("body")).alias("_doc"))
     doc = F.col("_doc")
-    code = J.result_code(doc)
-    payload = J.field(doc, "result_data")
-    payload_map = J.as_object(doc, "$.result_data")
+    read = J.evaluate_once(
+        parsed, base,
+        _parsed=doc.isNotNull(),
+        result_code=J.result_code(doc),
+        _payload_present=J.field(doc, "result_data").isNotNull(),
+        _payload=J.as_object(doc, "$.result_data"))
+    code = F.col("result_code")
     status = (
         F.when(F.col("error").isNotNull() | F.col("body").isNull(), TRANSPORT_ERROR)
-        .when(doc.isNull(), BAD_JSON)
+        .when(~F.col("_parsed"), BAD_JSON)
         .when(code == CODE_SUCCESS,
-              F.when(payload.isNotNull() & payload_map.isNull(), BAD_PAYLOAD).otherwise(OK))
+              F.when(F.col("_payload_present") & F.col("_payload").isNull(), BAD_PAYLOAD)
+              .otherwise(OK))
         .when(code == CODE_TOKEN_EXPIRED, TOKEN_EXPIRED)
         .otherwise(API_ERROR)
     )
-    return parsed.select(
-        *base,
-        status.alias("status"),
-        code.alias("result_code"),
-        F.when(status == OK, payload_map).alias("result_data"),
-    )
+    with_status = read.select("*", status.alias("status"))
+    return with_status.select(
+        *base, "status", "result_code",
+        F.when(F.col("status") == OK, F.col("_payload")).alias("result_data"))
 
 
 def entries(routed: DataFrame) -> DataFrame:
     """One row per (accepted response, device key) of ``result_data``.
 
     ``records`` is the device's value as an array, NULL when it is not one.
+    Only accepted responses carry a ``result_data`` map, so no status
+    filter is needed; the outer explode keeps Catalyst from inferring a
+    filter on the map that it would push below the parse.
     """
     internal = {"status", "result_code", "result_data", "body", "error"}
     meta = [c for c in routed.columns if c not in internal]
-    return (
-        routed.filter(F.col("status") == OK)
-        .select(*meta, F.explode("result_data").alias("device_ps_key", "_entry"))
-        .select(*meta, "device_ps_key", "_entry", J.as_array(F.col("_entry")).alias("records"))
-    )
+    exploded = (routed.select(*meta, F.explode_outer("result_data").alias("device_ps_key", "_entry"))
+                .filter(F.col("_entry").isNotNull()))
+    return J.evaluate_once(exploded, meta + ["device_ps_key", "_entry"],
+                           records=J.as_array(F.col("_entry")))
 
 
 def records(device_entries: DataFrame) -> DataFrame:
@@ -95,14 +104,13 @@ def records(device_entries: DataFrame) -> DataFrame:
     ``timestamp`` and ``reason`` (NULL for a valid record).
     """
     meta = [c for c in device_entries.columns if c not in ("_entry", "records")]
-    exploded = device_entries.select(
-        *meta, F.posexplode("records").alias("record_pos", "record"))
-    fields = J.as_object(F.col("record"))
-    with_fields = exploded.select("*", fields.alias("fields"))
+    exploded = (device_entries.select(*meta, F.posexplode_outer("records").alias("record_pos", "record"))
+                .filter(F.col("record_pos").isNotNull()))
+    with_fields = J.evaluate_once(exploded, meta + ["record_pos", "record"],
+                                  fields=J.as_object(F.col("record")))
     stamp = J.as_text(F.try_element_at(F.col("fields"), F.lit(STAMP_FIELD)))
-    with_stamp = with_fields.select("*", stamp.alias("stamp_text"))
-    ts = compact_stamp(F.col("stamp_text"))
-    checked = with_stamp.select("*", ts.alias("timestamp"))
+    checked = J.evaluate_once(with_fields, meta + ["record_pos", "record", "fields"],
+                              stamp_text=stamp, timestamp=compact_stamp(stamp))
     reason = (
         F.when(F.col("fields").isNull(), NOT_AN_OBJECT)
         .when(F.col("device_ps_key") == "", MISSING_DEVICE_KEY)
@@ -112,6 +120,21 @@ def records(device_entries: DataFrame) -> DataFrame:
     return checked.select("*", reason.alias("reason"))
 
 
+def with_request_parts(responses: DataFrame) -> DataFrame:
+    """Add, per response, what reports need from its request text.
+
+    ``slice_start``: the request's start stamp floored to the hour;
+    ``requested``: the requested point ids.  Derived once per response so
+    the long request text never travels with exploded rows.
+    """
+    from solarmeld.functions.timeparse import floor_minutes
+    req = F.try_parse_json("request")
+    start = compact_stamp(J.as_text(req, "$.start_time_stamp"))
+    return responses.select(
+        "*", floor_minutes(start, 60).alias("slice_start"),
+        F.split(J.as_text(req, "$.points"), ",").alias("requested"))
+
+
 def record_rejects(device_entries: DataFrame, checked: DataFrame) -> DataFrame:
     """Device entries that are not lists and records that fail a check."""
     not_list = device_entries.filter(F.col("records").isNull()).select(

@@ -73,7 +73,8 @@ def load_runs(spark: SparkSession, root: str, warehouse: str,
     ents = R.entries(routed)
     rejects = R.response_rejects(statuses).unionByName(R.record_rejects(ents, R.records(ents)))
     replace_partitions(rejects, f"{warehouse}/rejects", "run_id")
-    valid = R.explode_points(R.valid_records(R.records(R.entries(R.route(responses)))))
+    parts = R.with_request_parts(responses)
+    valid = R.explode_points(R.valid_records(R.records(R.entries(R.route(parts, ("slice_start",))))))
     counts = RP.ingest_counts(valid, PL.date_batches(runs))
     replace_partitions(counts, f"{warehouse}/ingest_counts", "run_id")
     return LoadReport(warehouse, touched)
@@ -121,6 +122,6 @@ def touched_dates(spark: SparkSession, root: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     """What each fetch run ingested, per hour slice, 7-day batch and run."""
     runs = fetch_windows(landed.harvest_runs(spark, root))
-    valid = R.explode_points(R.valid_records(R.records(R.entries(R.route(
-        landed.minute_responses(spark, root))))))
+    parts = R.with_request_parts(landed.minute_responses(spark, root))
+    valid = R.explode_points(R.valid_records(R.records(R.entries(R.route(parts, ("slice_start",))))))
     return RP.ingest_counts(valid, PL.date_batches(runs))

@@ -75,24 +75,26 @@ def reporting_periods(spark: SparkSession, root: str) -> DataFrame:
     return RP.reporting_periods(PR.ingested_readings(spark, root))
 
 
-def _exploded_with_request(spark: SparkSession, root: str) -> DataFrame:
+def _exploded(spark: SparkSession, root: str) -> DataFrame:
     routed = R.route(PR.distinct_responses(spark, root))
     return R.explode_points(R.valid_records(R.records(R.entries(routed))))
 
 
 def unrequested_points(spark: SparkSession, root: str) -> DataFrame:
     """Point fields returned although the request did not list them."""
-    return RP.unrequested_points(_exploded_with_request(spark, root))
+    parts = R.with_request_parts(PR.distinct_responses(spark, root))
+    routed = R.route(parts, ("requested",))
+    return RP.unrequested_points(R.valid_records(R.records(R.entries(routed))))
 
 
 def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Reading keys delivered more than once with different values."""
-    return RP.conflicting_duplicates(_exploded_with_request(spark, root))
+    return RP.conflicting_duplicates(_exploded(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str, late_days: float = 2) -> DataFrame:
     """Per run: how many readings were fetched long after their time."""
-    return RP.late_arrivals(_exploded_with_request(spark, root), late_days)
+    return RP.late_arrivals(_exploded(spark, root), late_days)
 
 
 def dst_collisions(spark: SparkSession, root: str) -> DataFrame:

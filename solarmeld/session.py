@@ -9,8 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Landed response bodies are large strings (tens to hundreds of KB); the
+# vectorized Parquet reader holds a whole batch of them per task, so batches
+# are kept small to bound task memory.
+READER_BATCH_ROWS = 256
+
+
 def build_session(master: str = "local[*]", app_name: str = "solarmeld",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g") -> SparkSession:
     """Session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions
@@ -19,6 +25,8 @@ def build_session(master: str = "local[*]", app_name: str = "solarmeld",
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.sql.parquet.columnarReaderBatchSize", str(READER_BATCH_ROWS))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

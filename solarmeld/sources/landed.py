@@ -20,16 +20,32 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.LANDED[name]).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than cores.
+
+    A landing written as a few large files (one row group each) would
+    otherwise be parsed by a handful of tasks.  The split count is known at
+    planning time; a large landing already has many splits and is left as
+    it is, so no shuffle is added at scale.  Round-robin, not by key, so a
+    hot key or a large group of copies cannot gather in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def minute_responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_landed(spark, root, "minute_responses")
+    """Landed minute-data responses, spread for the JSON parse."""
+    return spread(read_landed(spark, root, "minute_responses"))
 
 
 def station_pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_landed(spark, root, "station_pages")
+    return spread(read_landed(spark, root, "station_pages"))
 
 
 def device_pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_landed(spark, root, "device_pages")
+    return spread(read_landed(spark, root, "device_pages"))
 
 
 def harvest_runs(spark: SparkSession, root: str) -> DataFrame:
