@@ -230,30 +230,38 @@ def orphan_readings(readings: DataFrame, devices: DataFrame) -> DataFrame:
 def ingest_counts(valid: DataFrame, batches: DataFrame) -> DataFrame:
     """Distinct records and point values per run, 7-day batch and hour slice.
 
-    ``valid``: valid records exploded to points, with run_id and the
-    request's ``slice_start`` (see ``with_request_parts``).
-    ``batches``: run_id, batch_start, batch_end.  A record's slice is its
-    request's start hour and its batch the run batch holding that hour.
-    Each level de-duplicates its own keys (partial aggregation before the
-    exchange), so records re-fetched within a run count once.
+    ``valid``: valid records (one row per record, not per point) with
+    run_id, device_ps_key, timestamp, fields and the request's
+    ``slice_start`` (see ``with_request_parts``).  ``batches``: run_id,
+    batch_start, batch_end.  A record's slice is its request's start hour
+    and its batch the run batch holding that hour.
+
+    Counting works on records: each carries its set of point names, and a
+    (device, timestamp) seen in several records of one group unions its
+    sets, so point values are counted without exploding every point.
     """
     from solarmeld.operators.sizing import broadcast_if_small
 
-    rows = valid.select("run_id", "device_ps_key", "timestamp", "point_id", "slice_start")
+    names = F.map_keys(point_fields(F.col("fields")))
+    rows = valid.select("run_id", "device_ps_key", "timestamp", "slice_start", names.alias("_names"))
     b = broadcast_if_small(batches.select("run_id", "batch_start", "batch_end"))
     placed = rows.join(b, (rows["run_id"] == b["run_id"])
                        & (F.to_date(rows["slice_start"]).between(b["batch_start"], b["batch_end"])))
     placed = placed.select(rows["run_id"], "batch_start", "slice_start",
-                           "device_ps_key", "timestamp", "point_id")
-    levels = [(2, ["run_id", "batch_start", "slice_start"]),
-              (1, ["run_id", "batch_start"]),
-              (0, ["run_id"])]
+                           "device_ps_key", "timestamp", "_names")
+    merged = F.array_distinct(F.flatten(F.collect_list("_names"))).alias("_names")
+    # Finest level first; each coarser level merges the name sets of the
+    # level below, so every branch shares the first exchange (reused by the
+    # planner) and the source is read once.
+    per_slice = placed.groupBy("run_id", "batch_start", "slice_start", "device_ps_key", "timestamp").agg(merged)
+    per_batch = per_slice.groupBy("run_id", "batch_start", "device_ps_key", "timestamp").agg(merged)
+    per_run = per_batch.groupBy("run_id", "device_ps_key", "timestamp").agg(merged)
     out = None
-    for level, keys in levels:
-        per_record = placed.groupBy(*keys, "device_ps_key", "timestamp").agg(
-            F.count_distinct("point_id").alias("_pv"))
+    for level, keys, per_record in ((2, ["run_id", "batch_start", "slice_start"], per_slice),
+                                    (1, ["run_id", "batch_start"], per_batch),
+                                    (0, ["run_id"], per_run)):
         counted = per_record.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("records"), F.sum("_pv").cast("long").alias("point_values"))
+            F.count(F.lit(1)).alias("records"), F.sum(F.size("_names")).cast("long").alias("point_values"))
         shaped = counted.select(
             "run_id",
             (F.col("batch_start") if "batch_start" in keys else F.lit(None).cast("date")).alias("batch_start"),

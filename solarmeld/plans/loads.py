@@ -56,27 +56,59 @@ def merge_readings(spark: SparkSession, rows: DataFrame, warehouse: str) -> list
                              "reading_date", READING_SORT)
 
 
+def load_responses(spark: SparkSession, responses: DataFrame, windows: DataFrame,
+                   warehouse: str, run_reports: bool = True) -> list:
+    """Load landed responses of accepted runs into ``warehouse``.
+
+    ``windows`` (run_id, start_day, end_day) bounds each run's rows.  The
+    bodies are parsed once: the routed responses are persisted and feed the
+    readings merge, the response statuses, the record rejects and the
+    ingest counts.  Rejects and counts replace the loaded runs' partitions,
+    so a rerun never duplicates them; ``run_reports=False`` skips them for
+    callers that see only part of a run (a stream's micro-batch keeps keyed
+    reject facts instead).  Returns the rewritten reading dates.
+    """
+    from pyspark import StorageLevel
+
+    scoped = responses.join(broadcast_if_small(windows.select("run_id", "start_day", "end_day")), "run_id")
+    routed = R.route(R.with_request_parts(scoped), keep=("start_day", "end_day", "slice_start"))
+    routed = routed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked = R.records(R.entries(routed))
+        valid = R.valid_records(checked)
+        day = F.to_date("timestamp")
+        in_range = valid.filter(day.between(F.col("start_day"), F.col("end_day")))
+        touched = merge_readings(spark, R.explode_points(in_range), warehouse)
+        if not run_reports:
+            return touched
+
+        statuses = routed.select(
+            *R.RESPONSE_META, "request", "status", "result_code",
+            F.left(F.coalesce("error", "body"), F.lit(R.FRAGMENT_CHARS)).alias("fragment"),
+        ).dropDuplicates(["response_id"])
+        ents = R.entries(routed)
+        bad = R.record_rejects(ents, checked).dropDuplicates(
+            ["response_id", "device_ps_key", "record_pos"])
+        rejects = R.response_rejects(statuses).unionByName(bad)
+        replace_partitions(rejects, f"{warehouse}/rejects", "run_id")
+
+        batches = PL.date_batches(windows)
+        counts = RP.ingest_counts(valid, batches)
+        replace_partitions(counts, f"{warehouse}/ingest_counts", "run_id")
+    finally:
+        routed.unpersist()
+    return touched
+
+
 def load_runs(spark: SparkSession, root: str, warehouse: str,
               actions: tuple[str, ...] = FETCH_ACTIONS) -> LoadReport:
     """Load every accepted fetch run of the given kinds into ``warehouse``.
 
     Runs with bad or reversed dates are refused (they have no window).
     """
-    rows = PR.run_reading_rows(spark, root, actions)
-    touched = merge_readings(spark, rows, warehouse)
-    runs = (fetch_windows(landed.harvest_runs(spark, root))
-            .filter(F.col("action").isin(*actions)))
-    run_ids = broadcast_if_small(runs.select("run_id"))
-    responses = landed.minute_responses(spark, root).join(run_ids, "run_id", "left_semi")
-    statuses = R.response_statuses(responses)
-    routed = R.route(responses.dropDuplicates(["response_id"]))
-    ents = R.entries(routed)
-    rejects = R.response_rejects(statuses).unionByName(R.record_rejects(ents, R.records(ents)))
-    replace_partitions(rejects, f"{warehouse}/rejects", "run_id")
-    parts = R.with_request_parts(responses)
-    valid = R.explode_points(R.valid_records(R.records(R.entries(R.route(parts, ("slice_start",))))))
-    counts = RP.ingest_counts(valid, PL.date_batches(runs))
-    replace_partitions(counts, f"{warehouse}/ingest_counts", "run_id")
+    windows = (fetch_windows(landed.harvest_runs(spark, root))
+               .filter(F.col("action").isin(*actions)))
+    touched = load_responses(spark, landed.minute_responses(spark, root), windows, warehouse)
     return LoadReport(warehouse, touched)
 
 
@@ -123,5 +155,5 @@ def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     """What each fetch run ingested, per hour slice, 7-day batch and run."""
     runs = fetch_windows(landed.harvest_runs(spark, root))
     parts = R.with_request_parts(landed.minute_responses(spark, root))
-    valid = R.explode_points(R.valid_records(R.records(R.entries(R.route(parts, ("slice_start",))))))
+    valid = R.valid_records(R.records(R.entries(R.route(parts, ("slice_start",)))))
     return RP.ingest_counts(valid, PL.date_batches(runs))

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from solarmeld import schemas
 from solarmeld.operators import responses as R
 from solarmeld.operators.runs import FETCH_ACTIONS, fetch_windows
-from solarmeld.operators.sizing import broadcast_if_small
-from solarmeld.plans.loads import merge_readings, readings_table
+from solarmeld.plans.loads import readings_table
 from solarmeld.plans.tables import merge_partitioned
 from solarmeld.session import new_work_dir
 from solarmeld.sources import landed
@@ -46,14 +45,10 @@ def landed_file_layout(spark: SparkSession, source: str, name: str) -> bool:
 def ingest_batch(spark: SparkSession, batch: DataFrame, runs: DataFrame, warehouse: str,
                  epoch_id: int) -> list:
     """Merge one micro-batch of responses; store its statuses and record rejects."""
-    windows = (fetch_windows(runs).filter(F.col("action").isin(*FETCH_ACTIONS))
-               .select("run_id", "start_day", "end_day"))
-    resp = batch.join(broadcast_if_small(windows), "run_id")
-    checked = R.records(R.entries(R.route(resp, keep=("start_day", "end_day"))))
-    day = F.to_date("timestamp")
-    valid = checked.filter(F.col("reason").isNull() & day.between(F.col("start_day"), F.col("end_day")))
-    touched = merge_readings(spark, R.explode_points(valid), warehouse)
-    store_reject_facts(spark, resp.drop("start_day", "end_day"), warehouse)
+    from solarmeld.plans.loads import load_responses
+    windows = fetch_windows(runs).filter(F.col("action").isin(*FETCH_ACTIONS))
+    touched = load_responses(spark, batch, windows, warehouse, run_reports=False)
+    store_reject_facts(spark, batch, warehouse)
     return touched
 
 
