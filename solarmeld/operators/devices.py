@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarmeld.operators.catalog import resolve_type_code
@@ -134,3 +134,22 @@ def chunk_device_keys(groups: DataFrame, max_keys: int = MAX_KEYS_PER_REQUEST) -
     exploded = groups.filter(F.col("n_devices") > 0).select(
         "run_id", "ps_id", "device_class", F.posexplode(chunks).alias("key_chunk", "chunk_keys"))
     return exploded.select("*", F.size("chunk_keys").alias("n_keys"))
+
+
+def chunk_selected_keys(kept: DataFrame, max_keys: int = MAX_KEYS_PER_REQUEST) -> DataFrame:
+    """Request chunks straight from (run, station, class, device) rows.
+
+    Same result as ``chunk_device_keys(group_devices(kept))`` without ever
+    building a group's full key list: keys are de-duplicated, ranked in code
+    point order within their group (an external sort, so a very large
+    station spills instead of failing), and only chunks of at most
+    ``max_keys`` are collected.
+    """
+    if max_keys < 1:
+        raise ValueError("max_keys must be positive")
+    keys = kept.select("run_id", "ps_id", "device_class", "device_ps_key").distinct()
+    order = Window.partitionBy("run_id", "ps_id", "device_class").orderBy("device_ps_key")
+    ranked = keys.select("*", F.floor((F.row_number().over(order) - 1) / max_keys).cast("int").alias("key_chunk"))
+    chunks = ranked.groupBy("run_id", "ps_id", "device_class", "key_chunk").agg(
+        F.array_sort(F.collect_list("device_ps_key")).alias("chunk_keys"))
+    return chunks.select("*", F.size("chunk_keys").alias("n_keys"))

@@ -74,7 +74,13 @@ def group_devices(spark: SparkSession, root: str) -> DataFrame:
     return grouped_devices(spark, root)
 
 
+def key_chunks(spark: SparkSession, root: str, runs: DataFrame | None = None,
+               max_keys: int = D.MAX_KEYS_PER_REQUEST) -> DataFrame:
+    kept = _selected(spark, root, runs).filter("measurable")
+    return D.chunk_selected_keys(kept, max_keys)
+
+
 def chunk_device_keys(spark: SparkSession, root: str,
                       max_keys: int = D.MAX_KEYS_PER_REQUEST) -> DataFrame:
     """Request-sized chunks of each station-class key list."""
-    return D.chunk_device_keys(grouped_devices(spark, root), max_keys)
+    return key_chunks(spark, root, None, max_keys)

@@ -64,9 +64,10 @@ def load_responses(spark: SparkSession, responses: DataFrame, windows: DataFrame
     bodies are parsed once: the routed responses are persisted and feed the
     readings merge, the response statuses, the record rejects and the
     ingest counts.  Rejects and counts replace the loaded runs' partitions,
-    so a rerun never duplicates them; ``run_reports=False`` skips them for
-    callers that see only part of a run (a stream's micro-batch keeps keyed
-    reject facts instead).  Returns the rewritten reading dates.
+    so a rerun never duplicates them.  With ``run_reports=False`` (a
+    stream's micro-batch, which sees only part of a run) statuses and record
+    rejects are merged into keyed stores instead, and rejects are derived
+    from those.  Returns the rewritten reading dates.
     """
     from pyspark import StorageLevel
 
@@ -79,8 +80,6 @@ def load_responses(spark: SparkSession, responses: DataFrame, windows: DataFrame
         day = F.to_date("timestamp")
         in_range = valid.filter(day.between(F.col("start_day"), F.col("end_day")))
         touched = merge_readings(spark, R.explode_points(in_range), warehouse)
-        if not run_reports:
-            return touched
 
         statuses = routed.select(
             *R.RESPONSE_META, "request", "status", "result_code",
@@ -89,6 +88,9 @@ def load_responses(spark: SparkSession, responses: DataFrame, windows: DataFrame
         ents = R.entries(routed)
         bad = R.record_rejects(ents, checked).dropDuplicates(
             ["response_id", "device_ps_key", "record_pos"])
+        if not run_reports:
+            merge_reject_facts(spark, statuses, bad, warehouse)
+            return touched
         rejects = R.response_rejects(statuses).unionByName(bad)
         replace_partitions(rejects, f"{warehouse}/rejects", "run_id")
 
@@ -100,6 +102,17 @@ def load_responses(spark: SparkSession, responses: DataFrame, windows: DataFrame
     return touched
 
 
+def merge_reject_facts(spark: SparkSession, statuses: DataFrame, bad: DataFrame,
+                       warehouse: str) -> None:
+    """Keyed merge of response statuses and record rejects into the stores
+    from which rejects are derived (replays merge into the same rows)."""
+    merge_partitioned(spark, statuses, f"{warehouse}/response_status", schemas.RESPONSE_STATUS,
+                      ["response_id"], ["fetched_at", "attempt"], "run_id", ["response_id"])
+    merge_partitioned(spark, bad, f"{warehouse}/record_rejects", schemas.REJECTS,
+                      ["response_id", "device_ps_key", "record_pos"], ["response_id"], "run_id",
+                      ["response_id"])
+
+
 def load_runs(spark: SparkSession, root: str, warehouse: str,
               actions: tuple[str, ...] = FETCH_ACTIONS) -> LoadReport:
     """Load every accepted fetch run of the given kinds into ``warehouse``.

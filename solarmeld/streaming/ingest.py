@@ -17,7 +17,6 @@ from solarmeld import schemas
 from solarmeld.operators import responses as R
 from solarmeld.operators.runs import FETCH_ACTIONS, fetch_windows
 from solarmeld.plans.loads import readings_table
-from solarmeld.plans.tables import merge_partitioned
 from solarmeld.session import new_work_dir
 from solarmeld.sources import landed
 
@@ -44,12 +43,10 @@ def landed_file_layout(spark: SparkSession, source: str, name: str) -> bool:
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, runs: DataFrame, warehouse: str,
                  epoch_id: int) -> list:
-    """Merge one micro-batch of responses; store its statuses and record rejects."""
+    """Merge one micro-batch of responses and its reject facts."""
     from solarmeld.plans.loads import load_responses
     windows = fetch_windows(runs).filter(F.col("action").isin(*FETCH_ACTIONS))
-    touched = load_responses(spark, batch, windows, warehouse, run_reports=False)
-    store_reject_facts(spark, batch, warehouse)
-    return touched
+    return load_responses(spark, landed.spread(batch), windows, warehouse, run_reports=False)
 
 
 def store_reject_facts(spark: SparkSession, batch: DataFrame, warehouse: str) -> None:
@@ -59,14 +56,12 @@ def store_reject_facts(spark: SparkSession, batch: DataFrame, warehouse: str) ->
     into the same rows.  Rejects are derived from them by ``rejects_view``,
     which needs every attempt of a request, possibly from other batches.
     """
+    from solarmeld.plans.loads import merge_reject_facts
+    batch = landed.spread(batch)
     statuses = R.response_statuses(batch)
-    merge_partitioned(spark, statuses, f"{warehouse}/response_status", schemas.RESPONSE_STATUS,
-                      ["response_id"], ["fetched_at", "attempt"], "run_id", ["response_id"])
     ents = R.entries(R.route(batch.dropDuplicates(["response_id"])))
     bad = R.record_rejects(ents, R.records(ents))
-    merge_partitioned(spark, bad, f"{warehouse}/record_rejects", schemas.REJECTS,
-                      ["response_id", "device_ps_key", "record_pos"], ["response_id"], "run_id",
-                      ["response_id"])
+    merge_reject_facts(spark, statuses, bad, warehouse)
 
 
 def rejects_view(spark: SparkSession, warehouse: str) -> DataFrame:

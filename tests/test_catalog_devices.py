@@ -97,3 +97,12 @@ def test_key_chunks(spark):
     groups = groups.withColumn("n_devices", F.size("device_keys"))
     got = sorted((r.key_chunk, r.n_keys, r.chunk_keys[0]) for r in D.chunk_device_keys(groups).collect())
     assert got == [(0, 50, "k000"), (1, 50, "k050"), (2, 1, "k100")]
+
+
+def test_chunks_without_group_lists_match(spark):
+    rows = [("r", str(s), "inverter", f"{s}_{i:03d}") for s in (1, 2) for i in range(0, 130, 1 + s)]
+    rows += rows[:5]
+    kept = spark.createDataFrame(rows, "run_id string, ps_id string, device_class string, device_ps_key string")
+    direct = sorted(tuple(r) for r in D.chunk_selected_keys(kept, 7).collect())
+    via_groups = sorted(tuple(r) for r in D.chunk_device_keys(D.group_devices(kept), 7).collect())
+    assert direct == via_groups and len(direct) > 4

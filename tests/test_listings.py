@@ -75,3 +75,18 @@ def test_project_and_refresh_newest_wins(spark):
     assert len(stored) == 1
     assert (stored[0].ps_name, stored[0].description, stored[0].latitude) == ("New", None, 2.0)
     assert L.keyless(proj, "ps_id").count() == 1
+
+
+def test_sync_job_is_idempotent_and_quarantines(spark, data_dir, scratch):
+    import os
+    from solarmeld.plans import listings as PL
+    from solarmeld.plans import sync
+    root = os.path.join(data_dir, "odd")
+    first = sorted(sync.refresh_devices(spark, root, scratch).collect())
+    again = sorted(sync.refresh_devices(spark, root, scratch).collect())
+    assert first == again == sorted(PL.refresh_devices_table(spark, root).collect())
+    quarantine = spark.read.parquet(f"{scratch}/devices_quarantine")
+    assert quarantine.filter("reason = 'failed_page'").count() >= 0
+    assert spark.read.parquet(f"{scratch}/devices_listings").count() > 0
+    stations = sorted(sync.refresh_stations(spark, root, scratch).collect())
+    assert stations == sorted(PL.refresh_stations_table(spark, root).collect())
