@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result SQL can state.
+"""Check SQL (DuckDB dialect) for jobs whose result SQL can state.
 
 Each statement reads views named like the landed tables.  They are kept as
 ``.sql`` files beside the jobs and used to test the Spark plans.
@@ -20,7 +20,7 @@ def sql_text(name: str, **fill: str) -> str:
 
 
 def statements() -> dict[str, str]:
-    """Query name -> reference SQL."""
+    """Query name -> check SQL."""
     return {
         "route_responses": sql_text("response_statuses"),
         "token_retry_audit": sql_text("token_retry_audit"),

@@ -30,7 +30,7 @@ def devices_without_readings(spark: SparkSession, root: str) -> DataFrame:
 def stale_devices(spark: SparkSession, root: str, as_of=None, max_age_hours: float = 48) -> DataFrame:
     """Measurable devices silent for longer than ``max_age_hours`` before ``as_of``.
 
-    Without ``as_of`` the newest stored reading time is the reference, so the
+    Without ``as_of`` the newest stored reading time is the clock, so the
     report is relative to what has been loaded.
     """
     readings = PR.ingested_readings(spark, root)
