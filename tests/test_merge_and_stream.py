@@ -101,3 +101,18 @@ def test_stream_equals_batch_across_restart(spark, data_dir, scratch):
     batch = sorted(PR.ingested_readings(spark, root).drop("ps_id").collect())
     assert streamed == batch
     assert ST.rejects_view(spark, wh).filter(F.col("reason") == "token_expired").count() >= 0
+
+
+def test_stream_monitors_equal_batch(spark, data_dir, scratch):
+    from solarmeld.plans import listings as PL
+    from solarmeld.plans import planning as PP
+    from solarmeld.streaming import monitors as M
+    root = os.path.join(data_dir, "odd")
+    counts = M.streaming_reject_monitor(spark, root, os.path.join(scratch, "rej"))
+    batch = (PP.rejects_report(spark, root).groupBy("run_id", "reason").count()
+             .withColumnRenamed("count", "n"))
+    assert sorted(counts.collect()) == sorted(batch.select("run_id", "reason", "n").collect())
+    status = M.streaming_device_status(spark, root, os.path.join(scratch, "dev"))
+    want = PL.refresh_devices_table(spark, root).select(
+        "device_ps_key", "ps_id", "dev_status", "dev_fault_status", "fetched_at")
+    assert sorted(status.collect()) == sorted(want.collect())
