@@ -10,7 +10,7 @@ WITH r AS (
     SELECT *, CASE WHEN doc IS NOT NULL THEN json_extract_string(doc, '$.result_code') END AS code
     FROM p
 )
-SELECT response_id, run_id, ps_id, attempt, fetched_at,
+SELECT response_id, run_id, ps_id, attempt, fetched_at AT TIME ZONE 'UTC' AS fetched_at,
        CASE WHEN error IS NOT NULL OR body IS NULL THEN 'transport_error'
             WHEN doc IS NULL THEN 'bad_json'
             WHEN code = '1' THEN
