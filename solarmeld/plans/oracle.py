@@ -27,6 +27,11 @@ def statements() -> dict[str, str]:
         "validate_harvest_runs": sql_text("harvest_run_dates"),
         "resolve_type_code": sql_text("type_code_classes"),
         "date_batches": sql_text("fetch_date_batches"),
+        "hour_slices": sql_text("request_hour_slices", date_batches=sql_text("fetch_date_batches")),
+        "expand_point_ranges": sql_text("catalog_point_ids"),
+        "catalog_points": sql_text("catalog_point_lists", point_ids=sql_text("catalog_point_ids")),
+        "chunk_points": sql_text("catalog_point_chunks", point_ids=sql_text("catalog_point_ids"),
+                                 max_points="50"),
         "cut_pages_stations": sql_text("listing_cuts", pages="station_pages", listing="run_id"),
         "cut_pages_devices": sql_text("listing_cuts", pages="device_pages", listing="run_id, ps_id"),
     }
