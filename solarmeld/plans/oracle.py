@@ -24,6 +24,8 @@ def statements() -> dict[str, str]:
     return {
         "route_responses": sql_text("response_statuses"),
         "token_retry_audit": sql_text("token_retry_audit"),
+        "parse_reading_time": sql_text("record_stamps", accepted_records=sql_text("accepted_records")),
+        "validate_records": sql_text("record_rejects", accepted_records=sql_text("accepted_records")),
         "validate_harvest_runs": sql_text("harvest_run_dates"),
         "resolve_type_code": sql_text("type_code_classes"),
         "date_batches": sql_text("fetch_date_batches"),

@@ -55,9 +55,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="solarmeld-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        # The setting itself is fixed once the session runs; registering the
+        # folder with the context makes later calls find it.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="solarmeld-"))
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root.rstrip("/")
 
 
