@@ -1,24 +1,5 @@
 -- 7-day batches of every accepted fetch run's day range.
-WITH hist AS (
-    SELECT run_id,
-           regexp_extract(start_date, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', ['y', 'm', 'd']) AS s,
-           regexp_extract(end_date, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', ['y', 'm', 'd']) AS e
-    FROM harvest_runs WHERE action = 'fetch_historical'
-), hist_days AS (
-    SELECT run_id,
-           CASE WHEN s.y <> '' AND s.m::INT BETWEEN 1 AND 12 AND s.d::INT >= 1
-                     AND s.d::INT <= day(last_day(make_date(s.y::INT, s.m::INT, 1)))
-                THEN make_date(s.y::INT, s.m::INT, s.d::INT) END AS start_day,
-           CASE WHEN e.y <> '' AND e.m::INT BETWEEN 1 AND 12 AND e.d::INT >= 1
-                     AND e.d::INT <= day(last_day(make_date(e.y::INT, e.m::INT, 1)))
-                THEN make_date(e.y::INT, e.m::INT, e.d::INT) END AS end_day
-    FROM hist
-), windows AS (
-    SELECT run_id, start_day, end_day FROM hist_days WHERE start_day <= end_day
-    UNION ALL
-    SELECT run_id, (started_at AT TIME ZONE 'UTC')::DATE - 1, (started_at AT TIME ZONE 'UTC')::DATE - 1
-    FROM harvest_runs WHERE action = 'fetch_yesterday'
-), batches AS (
+WITH windows AS ({fetch_windows}), batches AS (
     SELECT run_id, end_day, unnest(generate_series(start_day, end_day, INTERVAL 7 DAY))::DATE AS batch_start
     FROM windows
 )

@@ -21,15 +21,33 @@ def sql_text(name: str, **fill: str) -> str:
 
 def statements() -> dict[str, str]:
     """Query name -> check SQL."""
+    records = sql_text("accepted_records")
+    points = sql_text("record_points", accepted_records=records)
+    windows = sql_text("fetch_windows")
+    batches = sql_text("fetch_date_batches", fetch_windows=windows)
+
+    def stored(*actions: str) -> str:
+        return sql_text("stored_readings", fetch_windows=windows, record_points=points,
+                        actions=", ".join(f"'{a}'" for a in actions))
+
+    ingested = stored("fetch_historical", "fetch_yesterday")
     return {
         "route_responses": sql_text("response_statuses"),
         "token_retry_audit": sql_text("token_retry_audit"),
-        "parse_reading_time": sql_text("record_stamps", accepted_records=sql_text("accepted_records")),
-        "validate_records": sql_text("record_rejects", accepted_records=sql_text("accepted_records")),
+        "parse_reading_time": sql_text("record_stamps", accepted_records=records),
+        "validate_records": sql_text("record_rejects", accepted_records=records),
+        "explode_points": points,
+        "parse_point_values": sql_text("point_values", record_points=points),
+        "latest_per_key": sql_text("newest_readings", record_points=points),
+        "backfill_readings": stored("fetch_historical"),
+        "load_previous_day": stored("fetch_yesterday"),
+        "incremental_ingest": ingested,
+        "daily_point_summary": sql_text("daily_point_summary", stored_readings=ingested),
+        "reading_completeness": sql_text("reading_completeness", stored_readings=ingested),
         "validate_harvest_runs": sql_text("harvest_run_dates"),
         "resolve_type_code": sql_text("type_code_classes"),
-        "date_batches": sql_text("fetch_date_batches"),
-        "hour_slices": sql_text("request_hour_slices", date_batches=sql_text("fetch_date_batches")),
+        "date_batches": batches,
+        "hour_slices": sql_text("request_hour_slices", date_batches=batches),
         "expand_point_ranges": sql_text("catalog_point_ids"),
         "catalog_points": sql_text("catalog_point_lists", point_ids=sql_text("catalog_point_ids")),
         "chunk_points": sql_text("catalog_point_chunks", point_ids=sql_text("catalog_point_ids"),
