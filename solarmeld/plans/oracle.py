@@ -31,14 +31,24 @@ def statements() -> dict[str, str]:
                         actions=", ".join(f"'{a}'" for a in actions))
 
     ingested = stored("fetch_historical", "fetch_yesterday")
+    newest = sql_text("newest_readings", record_points=points)
+    values = sql_text("point_values", record_points=points)
     return {
         "route_responses": sql_text("response_statuses"),
         "token_retry_audit": sql_text("token_retry_audit"),
         "parse_reading_time": sql_text("record_stamps", accepted_records=records),
         "validate_records": sql_text("record_rejects", accepted_records=records),
         "explode_points": points,
-        "parse_point_values": sql_text("point_values", record_points=points),
-        "latest_per_key": sql_text("newest_readings", record_points=points),
+        "parse_point_values": values,
+        "latest_per_key": newest,
+        "filter_date_range": sql_text("readings_between_dates", newest_readings=newest,
+                                      start_date="2025-10-01", end_date="2025-10-31"),
+        "filter_yesterday": sql_text("readings_of_previous_day", newest_readings=newest,
+                                     as_of="2025-10-22 01:00:00+00:00"),
+        "resample_readings": sql_text("resampled_readings", newest_readings=newest, minutes="5"),
+        "value_text_anomalies": sql_text("non_numeric_values", point_values=values),
+        "touched_dates": sql_text("run_touched_dates", fetch_windows=windows, record_points=points),
+        "latest_reading_per_device": sql_text("latest_device_readings", stored_readings=ingested),
         "backfill_readings": stored("fetch_historical"),
         "load_previous_day": stored("fetch_yesterday"),
         "incremental_ingest": ingested,
