@@ -53,6 +53,9 @@ def statements() -> dict[str, str]:
         "reporting_periods": sql_text("reporting_periods", stored_readings=ingested),
         "dst_collisions": sql_text("repeated_wall_clock_times", record_points=points),
         "unrequested_points": sql_text("unrequested_points", record_points=points),
+        "late_arrivals": sql_text("late_arrivals", record_points=points, late_days="2"),
+        "conflicting_duplicates": sql_text("conflicting_duplicates", record_points=points),
+        "request_key_mismatch": sql_text("request_key_mismatch"),
         "backfill_readings": stored("fetch_historical"),
         "load_previous_day": stored("fetch_yesterday"),
         "incremental_ingest": ingested,
