@@ -50,6 +50,7 @@ def statements() -> dict[str, str]:
         "touched_dates": sql_text("run_touched_dates", fetch_windows=windows, record_points=points),
         "latest_reading_per_device": sql_text("latest_device_readings", stored_readings=ingested),
         "reading_gaps": sql_text("reading_gaps", stored_readings=ingested),
+        "flatline_points": sql_text("flatline_points", stored_readings=ingested, min_samples="12"),
         "reporting_periods": sql_text("reporting_periods", stored_readings=ingested),
         "dst_collisions": sql_text("repeated_wall_clock_times", record_points=points),
         "unrequested_points": sql_text("unrequested_points", record_points=points),
