@@ -57,6 +57,10 @@ def statements() -> dict[str, str]:
         "late_arrivals": sql_text("late_arrivals", record_points=points, late_days="2"),
         "conflicting_duplicates": sql_text("conflicting_duplicates", record_points=points),
         "request_key_mismatch": sql_text("request_key_mismatch"),
+        "reject_rate_by_station": sql_text(
+            "station_reject_rates", token_retry_audit=sql_text("token_retry_audit"),
+            record_rejects=sql_text("record_rejects", accepted_records=records),
+            accepted_records=records),
         "backfill_readings": stored("fetch_historical"),
         "load_previous_day": stored("fetch_yesterday"),
         "incremental_ingest": ingested,
