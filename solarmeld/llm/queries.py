@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarmeld.llm import exact_copies, source_mixing
+from solarmeld.llm import credentials, exact_copies, personal_data, source_mixing, spans
 from solarmeld.llm.store import table
 
 
@@ -21,3 +21,23 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     mixed = source_mixing.mix_documents(table(spark, root, "documents"))
     return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"), "copies", "source")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds personal data, with counts by kind."""
+    found = personal_data.find_personal_data(table(spark, root, "documents"))
+    kinds = personal_data.KINDS
+    every = spans.by_kind(F.concat("certain", "learnt"), kinds + personal_data.LOOSE_KINDS)
+    return found.select(
+        F.col("id").alias("doc_id"), *[spans.of_kind(F.col("certain"), k).alias(f"n_{k}") for k in kinds],
+        F.sha2(spans.listed(F.col("certain")), 256).alias("base_sha256"), spans.listed(every).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds secrets, with counts by kind."""
+    found = credentials.find_secrets(table(spark, root, "documents"))
+    kinds = credentials.KINDS
+    every = spans.by_start(F.concat("certain", "linked"), kinds + credentials.PART_KINDS)
+    return found.select(
+        F.col("id").alias("doc_id"), *[spans.of_kind(F.col("certain"), k).alias(f"n_{k}") for k in kinds],
+        F.sha2(spans.listed(F.col("certain")), 256).alias("base_sha256"), spans.listed(every).alias("spans"))
