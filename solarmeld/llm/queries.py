@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarmeld.llm import credentials, exact_copies, personal_data, source_mixing, spans
+from solarmeld.llm import credentials, exact_copies, personal_data, source_mixing, spans, url_templates
 from solarmeld.llm.store import table
 
 
@@ -41,3 +41,13 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), *[spans.of_kind(F.col("certain"), k).alias(f"n_{k}") for k in kinds],
         F.sha2(spans.listed(F.col("certain")), 256).alias("base_sha256"), spans.listed(every).alias("spans"))
+
+
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
+             ("com/fr/", "allow"), ("com/de/", "block")]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages to crawl: by rule where one fits, else by the host's path templates."""
+    judged = url_templates.judge_urls(table(spark, root, "pages"), URL_RULES)
+    return judged.select(F.col("id").alias("page_id"), "host", "path", "rule", "verdict", "template", "share")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from solarmeld.session import checkpoint_root
 
@@ -27,3 +28,15 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: list[str], spread_by: str, how: str = "inner",
+                parts: int = 16) -> DataFrame:
+    """Join in which a key's rows on the left are dealt over several tasks.
+
+    The right side, with few rows a key, is repeated for each part, so a key
+    that fills much of the left side is not one task's work.
+    """
+    part = F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")
+    right = right.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return left.withColumn("_part", part).join(right, [*keys, "_part"], how).drop("_part")
