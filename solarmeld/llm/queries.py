@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarmeld.llm import credentials, exact_copies, personal_data, source_mixing, spans, url_templates
+from solarmeld.llm import credentials, exact_copies, personal_data, source_mixing, spans, url_templates, web_archive
 from solarmeld.llm.store import table
 
 
@@ -51,3 +51,12 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages to crawl: by rule where one fits, else by the host's path templates."""
     judged = url_templates.judge_urls(table(spark, root, "pages"), URL_RULES)
     return judged.select(F.col("id").alias("page_id"), "host", "path", "rule", "verdict", "template", "share")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages written to web archives and read back through the capture index."""
+    pages = table(spark, root, "pages")
+    archive = web_archive.write_archive(pages, web_archive.archive_folder(spark))
+    wanted = pages.select(web_archive.capture_key(F.col("url"), F.col("page_id")).alias("capture"))
+    records = web_archive.read_records(archive, web_archive.look_up(archive, wanted), with_payload=False)
+    return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
