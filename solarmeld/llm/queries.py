@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarmeld.llm import credentials, exact_copies, personal_data, source_mixing, spans, url_templates, web_archive
+from solarmeld.llm import credentials, exact_copies, personal_data, quality, source_mixing, spans, url_templates, web_archive
 from solarmeld.llm.store import table
 
 
@@ -60,3 +60,17 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     wanted = pages.select(web_archive.capture_key(F.col("url"), F.col("page_id")).alias("capture"))
     records = web_archive.read_records(archive, web_archive.look_up(archive, wanted), with_payload=False)
     return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+# Documents that score below this are of low quality.
+GOOD_ENOUGH = 0.3
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How good each document's text is; a fifth of the labels is held out to judge the scores."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    labels = table(spark, root, "labels").filter(~held_out).select(
+        F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    scored = quality.score_texts(table(spark, root, "documents"), labels).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
