@@ -21,7 +21,7 @@ from solarmeld.llm.store import written
 
 FAN_IN = 16
 ROUNDS = 2
-KEY = ["digest", "n_bytes"]
+KEY = ["digest", "size"]
 
 
 def text_digest(text: Column) -> Column:
@@ -30,7 +30,7 @@ def text_digest(text: Column) -> Column:
 
 
 def copy_groups(rows: DataFrame, keep: str = "smallest") -> DataFrame:
-    """For rows of (id, digest, n_bytes): the group that each belongs to.
+    """For rows of (id, digest, size): the group that each belongs to.
 
     Adds ``keep_id`` (the smallest or largest id with that digest),
     ``group_size`` (rows with it) and ``n_rows`` (how often this very row
@@ -60,10 +60,10 @@ def _hand_down(lower: DataFrame, upper: DataFrame, width: int) -> DataFrame:
 
 def text_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 keep: str = "smallest") -> DataFrame:
-    """Copy groups of whole texts: (id, digest, n_bytes, keep_id, group_size, n_rows)."""
+    """Copy groups of whole texts: (id, digest, size, keep_id, group_size, n_rows)."""
     return copy_groups(docs.select(
         F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"),
-        F.octet_length(F.coalesce(F.col(text_col), F.lit(""))).alias("n_bytes")), keep)
+        F.octet_length(F.coalesce(F.col(text_col), F.lit(""))).alias("size")), keep)
 
 
 def is_kept() -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarmeld.llm import credentials, exact_copies, personal_data, quality, source_mixing, spans, url_templates, web_archive
+from solarmeld.llm import credentials, exact_copies, personal_data, quality, shingle_join, source_mixing, spans, url_templates, web_archive
 from solarmeld.llm.store import table
 
 
@@ -74,3 +74,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = quality.score_texts(table(spark, root, "documents"), labels).withColumnRenamed("id", "doc_id")
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
+
+
+def similar_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by sets of three-word runs that are 90 % alike."""
+    found = shingle_join.similar_documents(table(spark, root, "documents"), n=3, percent=90)
+    return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id")

@@ -168,8 +168,8 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
     groups = copy_groups(rows.select("id", text_digest(F.col("payload")).alias("digest"),
-                                     F.octet_length("payload").cast("long").alias("n_bytes")))
-    revisits = groups.filter((F.col("n_bytes") >= SMALLEST_REVISIT) & (F.col("id") != F.col("keep_id"))).select(
+                                     F.octet_length("payload").cast("long").alias("size")))
+    revisits = groups.filter((F.col("size") >= SMALLEST_REVISIT) & (F.col("id") != F.col("keep_id"))).select(
         F.col("id").alias("_id"), F.col("digest").alias("_digest"), F.col("keep_id").alias("refers_to"))
     digested = rows.withColumn("digest", text_digest(F.col("payload"))).join(
         revisits, (F.col("id") == F.col("_id")) & (F.col("digest") == F.col("_digest")), "left")
