@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solarmeld.llm.store import written
+from solarmeld.llm.store import packed, written
 
 FAN_IN = 16
 ROUNDS = 2
@@ -78,9 +78,8 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     one stays.
     """
     kept = text_copies(docs, id_col, text_col, keep).filter(is_kept()).select(
-        F.col("id").alias("_id"), F.col("digest").alias("_digest"), (F.col("n_rows") > 1).alias("_repeated"))
-    found = docs.withColumn("_own", text_digest(F.col(text_col))).join(
-        kept, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_digest")))
-    once = found.filter(~F.col("_repeated"))
-    again = found.filter("_repeated").dropDuplicates(["_id", "_digest"])
-    return once.unionByName(again).select(*[F.col(f"`{c}`") for c in docs.columns])
+        F.col("id").alias("kept_id"), "digest", (F.col("n_rows") > 1).alias("repeated"))
+    rows = packed(docs, id=F.col(id_col), digest=text_digest(F.col(text_col)))
+    found = rows.join(kept, "digest").filter(F.col("id").eqNullSafe(F.col("kept_id")))
+    again = found.filter("repeated").dropDuplicates(["digest"])
+    return found.filter("not repeated").unionByName(again).select("row.*")

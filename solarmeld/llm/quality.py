@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solarmeld.llm.store import written
+from solarmeld.llm.store import packed, written
 from solarmeld.llm.wordhash import text_words
 
 FEATURES = ["log_words", "word_length", "distinct_words", "top_word", "capitals", "marks", "digits",
@@ -196,3 +196,12 @@ def score_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """Score every document (id, score from 0 to 1) by a model of rows (id, label)."""
     measured = written(measure_texts(docs, id_col, text_col), "text-features")
     return score_measured(measured, train(measured, labels))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, least: float, id_col: str = "doc_id",
+              text_col: str = "text") -> DataFrame:
+    """The documents that score ``least`` or more; rows that share an id stay if one of them does."""
+    poor = score_texts(docs, labels, id_col, text_col).groupBy("id").agg(F.max("score").alias("score")).filter(
+        F.col("score") < least).select(F.col("id").alias("poor_id"))
+    rows = packed(docs, id=F.col(id_col).cast("long"))
+    return rows.join(poor, F.col("id").eqNullSafe(F.col("poor_id")), "left_anti").select("row.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarmeld.llm import credentials, exact_copies, personal_data, quality, shingle_join, source_mixing, spans, url_templates, web_archive
+from solarmeld.llm import benchmark_leaks, credentials, exact_copies, personal_data, quality, repeated_passages, shingle_join, source_mixing, spans, url_templates, web_archive
 from solarmeld.llm.store import table
 
 
@@ -80,3 +80,13 @@ def similar_texts(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by sets of three-word runs that are 90 % alike."""
     found = shingle_join.similar_documents(table(spark, root, "documents"), n=3, percent=90)
     return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id")
+
+
+def leaked_test_items(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return benchmark_leaks.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with an earlier one."""
+    return repeated_passages.find_repeated_passages(table(spark, root, "documents"))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from solarmeld.llm.store import written
+from solarmeld.llm.store import packed, written
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 # A source's line is cut into cells: steps of size (about 9 % each) times
@@ -87,3 +87,20 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """``mix_sources`` over documents, sized in words."""
     return mix_sources(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                                    word_count(F.col(text_col)).alias("size")), **options)
+
+
+def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+             **options) -> DataFrame:
+    """The mix itself: each document's row as often as it is taken, numbered from 1 in ``copy``.
+
+    A column of that name in the documents is replaced.  Rows that share id,
+    source and size are taken equally often.
+    """
+    taken = mix_documents(docs, id_col, text_col, source_col, **options).groupBy("id", "source", "size").agg(
+        F.max("copies").alias("copies")).filter("copies > 0").withColumnsRenamed(
+        {"id": "taken_id", "source": "taken_source", "size": "taken_size"})
+    rows = packed(docs.drop("copy"), id=F.col(id_col), source=F.col(source_col), size=word_count(F.col(text_col)))
+    same = (F.col("id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("taken_source"))
+            & (F.col("size") == F.col("taken_size")))
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    return rows.join(taken, same).select("row.*", copy)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarmeld.session import checkpoint_root
@@ -30,6 +30,15 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def packed(docs: DataFrame, **keys: Column) -> DataFrame:
+    """Each row as one struct ``row`` beside the named keys.
+
+    Joins on the keys then never meet a column of the same name in the rows;
+    ``select("row.*")`` gives the rows back.
+    """
+    return docs.select(F.struct("*").alias("row"), *[key.alias(name) for name, key in keys.items()])
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: list[str], spread_by: str, how: str = "inner",
                 parts: int = 16) -> DataFrame:
     """Join in which a key's rows on the left are dealt over several tasks.
