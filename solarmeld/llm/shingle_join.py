@@ -1,16 +1,17 @@
 """Documents whose sets of word n-grams are similar, joined exactly at scale.
 
-Documents with the same set first become one.  Hashes that similar sets share
-with near certainty deal the rest into classes that hold every possible link.
-Each class is one tile; a class too large for one task is cut by set size into
-bands and blocks, and every two blocks whose sizes allow a link share a tile.
+Documents with the same set first become one.  Similar sets share
+some of their keys with near certainty, so every possible link lies among the
+holders of one key.  These meet in the tile of the smallest id among them.  A
+tile too large for one task is cut by set size into bands and blocks, and every
+two blocks whose sizes allow a link share a tile.
 
 In a tile each set has a bitmap: one bit for each hash value, flipped by every
 n-gram that falls on it.  Two sets differ in at least as many n-grams as their
 bitmaps differ in bits, which bounds their overlap from above.  Pairs that
 could reach the threshold are decided by intersecting the sorted arrays.
-Pairs already connected need no test, so a tile returns fewer links than it
-has documents.
+Pairs already connected need no test, and a tile returns at most one link for
+each of its documents.
 """
 
 from __future__ import annotations
@@ -24,11 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarmeld.llm.components import components
-from solarmeld.llm.exact_copies import copy_groups
-from solarmeld.llm.store import written
+from solarmeld.llm.store import packed, written
 from solarmeld.llm.wordhash import mix, shingles, text_words
 
-# Chance that two sets just at the threshold share no class key.
+# Chance that two sets just at the threshold share no key.
 MISSED = 1e-9
 BITMAP_BITS = 2048
 # N-grams that one block of a tile may hold; each document counts BASE_WEIGHT more.
@@ -42,7 +42,7 @@ def key_plan(similarity: float) -> tuple[int, int]:
     return math.ceil(math.log(MISSED) / math.log(1 - similarity ** width)), width
 
 
-def class_keys(grams: np.ndarray, keys: int, width: int) -> np.ndarray:
+def shared_keys(grams: np.ndarray, keys: int, width: int) -> np.ndarray:
     """Keys built from the smallest n-grams under many hash functions."""
     factors = mix(np.arange(1, keys * width + 1, dtype=np.uint64)) | np.uint64(1)
     least = np.full(len(factors), np.iinfo(np.uint64).max)
@@ -65,7 +65,7 @@ def describe_sets(docs: DataFrame, id_col: str, text_col: str, n: int, similarit
                 grams = np.unique(shingles(words, n))
                 digest = np.array([grams.sum(), mix(grams).sum()], np.uint64).tobytes()
                 rows.append((doc, len(grams), digest,
-                             class_keys(grams, keys, width).view(np.int64) if len(grams) else []))
+                             shared_keys(grams, keys, width).view(np.int64) if len(grams) else []))
             if rows:
                 kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
@@ -76,23 +76,24 @@ def describe_sets(docs: DataFrame, id_col: str, text_col: str, n: int, similarit
 
 
 def tiles(members: DataFrame, similarity: float) -> DataFrame:
-    """(id, tiles) for members (id, size, root): the tiles that each must be in."""
+    """(id, tiles) for members (id, size, hub): the tiles that each must be in."""
     weight = F.sum(F.col("size") + BASE_WEIGHT)
-    whole = members.groupBy("root").agg(weight.alias("weight"))
-    placed = members.join(whole, "root")
-    small = placed.filter(F.col("weight") <= BLOCK_WEIGHT).select("id", F.xxhash64("root").alias("tile"))
     # Sizes of linked sets differ by the similarity at most: the same band or the next.
     band = F.floor(F.log("size") / -math.log(similarity)).cast("int")
-    large = placed.filter(F.col("weight") > BLOCK_WEIGHT).select("id", "size", "root", band.alias("band"))
-    blocks = large.groupBy("root", "band").agg(F.ceil(weight / BLOCK_WEIGHT).cast("int").alias("blocks"))
+    heavy = written(members.groupBy("hub").agg(weight.alias("weight")).filter(F.col("weight") > BLOCK_WEIGHT), "heavy-hubs")
+    light = members.join(heavy, "hub", "left_anti").select("id", F.xxhash64("hub").alias("tile"))
+    large = members.join(heavy, "hub").select("id", "size", "hub", band.alias("band"))
+    blocks = large.groupBy("hub", "band").agg(F.ceil(weight / BLOCK_WEIGHT).cast("int").alias("blocks"))
     name = lambda block: F.col("band").cast("long") * (1 << 32) + block
-    own = large.join(blocks, ["root", "band"]).select(
-        "id", "root", name(F.pmod(F.xxhash64("id"), "blocks")).alias("own"),
+    own = large.join(blocks, ["hub", "band"]).select(
+        "id", "hub", name(F.pmod(F.xxhash64("id"), "blocks")).alias("own"),
         F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
-    pairs = own.join(blocks, ["root", "band"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = own.join(blocks, ["hub", "band"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     other = name(F.col("block"))
-    large_tiles = pairs.select("id", F.xxhash64("root", F.least("own", other), F.greatest("own", other)).alias("tile"))
-    return small.unionByName(large_tiles).groupBy("id").agg(F.collect_set("tile").alias("tiles"))
+    split = pairs.select("id", F.xxhash64("hub", F.least("own", other), F.greatest("own", other)).alias("tile"))
+    # Without a heavy hub the second part is empty, and is left out of the plan.
+    every = light if heavy.isEmpty() else light.unionByName(split)
+    return every.groupBy("id").agg(F.collect_set("tile").alias("tiles"))
 
 
 def bitmap(grams: np.ndarray) -> np.ndarray:
@@ -101,7 +102,7 @@ def bitmap(grams: np.ndarray) -> np.ndarray:
 
 
 def link_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets of which a chain of similar pairs leads to each other.
+    """Each id that a chain of similar sets leads from, with the smallest id it leads to.
 
     Two sets are similar when 100 times their intersection is at least
     ``percent`` times their union.
@@ -111,7 +112,6 @@ def link_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tupl
     sizes = np.array([len(s) for s in sets])
     maps = np.stack([bitmap(s) for s in sets])
     group = np.arange(len(sets))
-    links = []
     for i, grams in enumerate(sets):
         # The union is at least the larger set, and the overlap at most the smaller.
         end = int(np.searchsorted(sizes, 100 * sizes[i] // percent, "right"))
@@ -127,9 +127,10 @@ def link_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tupl
             both = grams[np.minimum(np.searchsorted(grams, sets[j]), len(grams) - 1)] == sets[j]
             overlap = int(both.sum())
             if 100 * overlap >= percent * (len(grams) + len(sets[j]) - overlap):
-                links.append((ids[i], ids[int(j)]))
                 group[group == group[j]] = group[i]
-    return links
+    named, least = np.array(ids), np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, group, named)
+    return [(int(a), int(b)) for a, b in zip(named, least[group]) if a != b]
 
 
 def _link_tiles(n: int, percent: int):
@@ -162,20 +163,25 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     """
     similarity = percent / 100
     sets = written(describe_sets(docs, id_col, text_col, n, similarity), "ngram-sets")
-    same = written(copy_groups(sets.filter("size > 0").select("id", "digest", "size"))
-                   .select("id", "digest", "keep_id"), "ngram-copies")
-    first = same.filter("id = keep_id").select("id", "digest")
-    single = written(sets.join(first, ["id", "digest"]).dropDuplicates(["id", "digest"]), "ngram-distinct")
-    keys = single.select("id", F.explode("keys").alias("key"))
+    first = written(sets.filter("size > 0").groupBy("digest").agg(
+        F.min("id").alias("first_id"), F.min_by("size", "id").alias("size"), F.min_by("keys", "id").alias("keys")), "ngram-distinct")
+    keys = first.select(F.col("first_id").alias("id"), "size", F.explode("keys").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    classes = components(keys.join(hubs, "key").select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    members = written(single.join(classes.withColumnRenamed("node", "id"), "id").select("id", "size", "root"), "ngram-classes")
+    members = written(keys.join(hubs, "key").select("id", "size", "hub").distinct(), "ngram-hubs")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(
         tiles(members, similarity), "id")
     links = (texts.select(F.explode("tiles").alias("tile"), "id", "text").repartition("tile").sortWithinPartitions("tile")
              .mapInArrow(_link_tiles(n, percent), "a long, b long"))
-    roots = components(links).select(F.col("node").alias("keep_id"), "root")
-    found = same.join(roots, "keep_id", "left").select(
-        F.col("id").alias("_id"), F.col("digest").alias("_digest"), F.coalesce("root", "keep_id").alias("component_id"))
-    return sets.join(found, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left").select(
-        "id", "size", F.coalesce("component_id", "id").alias("component_id"))
+    roots = components(links).select(F.col("node").alias("first_id"), "root")
+    found = first.select("digest", "first_id").join(roots, "first_id", "left").select(
+        "digest", F.coalesce("root", "first_id").alias("component_id"))
+    return sets.join(found, "digest", "left").select(
+        "id", "size", F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+
+
+def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
+    """The documents, one of each group: the one with the smallest id."""
+    found = similar_documents(docs, n, percent, id_col, text_col)
+    dropped = found.filter("id != component_id").select("id").distinct()
+    return packed(docs, id=F.col(id_col).cast("long")).join(dropped, "id", "left_anti").select("row.*")
