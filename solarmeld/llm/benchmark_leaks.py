@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solarmeld.llm.store import packed
+from solarmeld.llm.store import packed, shuffled
 from solarmeld.llm.wordhash import shingles, text_words
 
 K1, B = 1.2, 0.75
@@ -207,4 +207,4 @@ def drop_leaking(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     """The documents that hold no test item."""
     leaking = find_leaks(docs, items, id_col, text_col).select(F.col("doc_id").alias("leaking_id")).distinct()
     rows = packed(docs, id=F.col(id_col).cast("long"))
-    return rows.join(leaking, F.col("id").eqNullSafe(F.col("leaking_id")), "left_anti").select("row.*")
+    return rows.join(shuffled(leaking), F.col("id").eqNullSafe(F.col("leaking_id")), "left_anti").select("row.*")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solarmeld.llm.store import packed, written
+from solarmeld.llm.store import packed, shuffled, written
 
 FAN_IN = 16
 ROUNDS = 2
@@ -80,6 +80,6 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     kept = text_copies(docs, id_col, text_col, keep).filter(is_kept()).select(
         F.col("id").alias("kept_id"), "digest", (F.col("n_rows") > 1).alias("repeated"))
     rows = packed(docs, id=F.col(id_col), digest=text_digest(F.col(text_col)))
-    found = rows.join(kept, "digest").filter(F.col("id").eqNullSafe(F.col("kept_id")))
+    found = rows.join(shuffled(kept), "digest").filter(F.col("id").eqNullSafe(F.col("kept_id")))
     again = found.filter("repeated").dropDuplicates(["digest"])
     return found.filter("not repeated").unionByName(again).select("row.*")

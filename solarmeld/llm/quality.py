@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solarmeld.llm.store import packed, written
+from solarmeld.llm.store import packed, shuffled, written
 from solarmeld.llm.wordhash import text_words
 
 FEATURES = ["log_words", "word_length", "distinct_words", "top_word", "capitals", "marks", "digits",
@@ -204,4 +204,4 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float, id_col: str = "d
     poor = score_texts(docs, labels, id_col, text_col).groupBy("id").agg(F.max("score").alias("score")).filter(
         F.col("score") < least).select(F.col("id").alias("poor_id"))
     rows = packed(docs, id=F.col(id_col).cast("long"))
-    return rows.join(poor, F.col("id").eqNullSafe(F.col("poor_id")), "left_anti").select("row.*")
+    return rows.join(shuffled(poor), F.col("id").eqNullSafe(F.col("poor_id")), "left_anti").select("row.*")

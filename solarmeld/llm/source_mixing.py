@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from solarmeld.llm.store import packed, written
+from solarmeld.llm.store import packed, shuffled, written
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 # A source's line is cut into cells: steps of size (about 9 % each) times
@@ -103,4 +103,4 @@ def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     same = (F.col("id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("taken_source"))
             & (F.col("size") == F.col("taken_size")))
     copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
-    return rows.join(taken, same).select("row.*", copy)
+    return rows.join(shuffled(taken), same).select("row.*", copy)

@@ -39,6 +39,15 @@ def packed(docs: DataFrame, **keys: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *[key.alias(name) for name, key in keys.items()])
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """The side of a join with whole texts, which is then planned alike at every size.
+
+    Without this a small side is sent to all tasks and a larger one is not,
+    and runs on small inputs would not show what large ones cost.
+    """
+    return side.hint("merge")
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: list[str], spread_by: str, how: str = "inner",
                 parts: int = 16) -> DataFrame:
     """Join in which a key's rows on the left are dealt over several tasks.
