@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarmeld.llm.components import components
-from solarmeld.llm.store import packed, written
+from solarmeld.llm.store import packed, shuffled, written
 from solarmeld.llm.wordhash import mix, shingles, text_words
 
 # Chance that two sets just at the threshold share no key.
@@ -169,7 +169,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     members = written(keys.join(hubs, "key").select("id", "size", "hub").distinct(), "ngram-hubs")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(
-        tiles(members, similarity), "id")
+        shuffled(tiles(members, similarity)), "id")
     links = (texts.select(F.explode("tiles").alias("tile"), "id", "text").repartition("tile").sortWithinPartitions("tile")
              .mapInArrow(_link_tiles(n, percent), "a long, b long"))
     roots = components(links).select(F.col("node").alias("first_id"), "root")
@@ -184,4 +184,4 @@ def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "
     """The documents, one of each group: the one with the smallest id."""
     found = similar_documents(docs, n, percent, id_col, text_col)
     dropped = found.filter("id != component_id").select("id").distinct()
-    return packed(docs, id=F.col(id_col).cast("long")).join(dropped, "id", "left_anti").select("row.*")
+    return packed(docs, id=F.col(id_col).cast("long")).join(shuffled(dropped), "id", "left_anti").select("row.*")
