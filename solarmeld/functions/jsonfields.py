@@ -12,18 +12,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction and exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+# Follows the body in the array that it is parsed in.
+END_OF_BODY = "end of body"
 
 
 def parse_object(text: Column) -> Column:
     """Parse text that must be one complete JSON object, else NULL.
 
-    ``try_parse_json`` ignores trailing characters after a complete value,
-    so the outer braces are checked on the text as well.
+    The parser ignores what follows a complete value, so the text is parsed
+    as the first element of an array whose second is a mark: text after the
+    object, or a brace too many, leaves the mark out of its place.
     """
-    trimmed = F.trim(text)
-    whole = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(whole, F.try_parse_json(text))
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_BODY}"]')))
+    whole = F.filter(F.array(parsed), lambda v: as_text(v, "$[1]") == END_OF_BODY)
+    bodies = F.transform(whole, lambda v: F.try_variant_get(v, "$[0]", "variant"))
+    return F.get(F.filter(bodies, lambda v: F.schema_of_variant(v).startswith("OBJECT")), F.lit(0))
 
 
 def as_text(v: Column, path: str = "$") -> Column:

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COMPACT_STAMP = r"^[0-9]{14}$"
-USER_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+COMPACT_STAMP = r"\A[0-9]{14}\z"
+USER_DATE = r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 EPOCH_NTZ = dt.datetime(1970, 1, 1)
 MICROS_PER_DAY = 86_400_000_000
 

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_POINTS_PER_REQUEST = 50
-UNSIGNED = r"^[0-9]+$"
+UNSIGNED = r"\A[0-9]+\z"
+# Ranges beyond this are no point lists; such a spec is passed on as it is.
+LONGEST_RANGE = 1_000_000
 
 
 def expand_spec(spec: Column) -> Column:
@@ -21,7 +23,7 @@ def expand_spec(spec: Column) -> Column:
     prefix and the rest, split at hyphens, must be exactly two unsigned
     integers (the second may repeat the prefix): ``p18-p29`` and ``p18-29``
     give p18..p29, a reversed range gives nothing, anything else (``pa-b``,
-    ``p5100-5-7``) is passed through unchanged.
+    ``p5100-5-7``, numbers of more than 38 digits) is passed through unchanged.
     """
     prefix = F.substring(spec, 1, 1)
     parts = F.split(F.substring(spec, 2, 1 << 20), "-")
@@ -29,12 +31,13 @@ def expand_spec(spec: Column) -> Column:
     hi_raw = parts.getItem(1)
     hi_text = F.when(F.startswith(hi_raw, prefix), F.substring(hi_raw, 2, 1 << 20)).otherwise(hi_raw)
     numeric = (F.size(parts) == 2) & lo_text.rlike(UNSIGNED) & hi_text.rlike(UNSIGNED)
-    lo = lo_text.cast("long")
-    hi = hi_text.cast("long")
-    ids = F.transform(F.sequence(lo, hi), lambda n: F.concat(prefix, n.cast("string")))
+    lo = lo_text.try_cast("decimal(38,0)")
+    steps = hi_text.try_cast("decimal(38,0)") - lo
+    ids = F.transform(F.sequence(F.lit(0), F.when(steps.between(0, LONGEST_RANGE), steps.cast("int"))),
+                      lambda n: F.concat(prefix, (lo + n).cast("decimal(38,0)").cast("string")))
     return (F.when(~spec.contains("-"), F.array(spec))
-            .when(numeric & (lo <= hi), ids)
-            .when(numeric, F.array().cast("array<string>"))
+            .when(numeric & steps.between(0, LONGEST_RANGE), ids)
+            .when(numeric & (steps < 0), F.array().cast("array<string>"))
             .otherwise(F.array(spec)))
 
 

@@ -6,19 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarmeld.operators.catalog import resolve_type_code
-from solarmeld.operators.sizing import broadcast_if_small
 
 MAX_KEYS_PER_REQUEST = 50
 UNKNOWN = "unknown"
-# The catalog is configuration; its rules are compiled into one expression.
-MAX_CATALOG_ROWS = 10_000
-
-
-def _catalog_rules(catalog: DataFrame):
-    rows = catalog.select("device_class", "priority", "keywords").limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError("point catalog is too large to compile into rules")
-    return sorted(rows, key=lambda r: (r["priority"], r["device_class"]))
 
 
 def classify(devices: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -28,36 +18,30 @@ def classify(devices: DataFrame, catalog: DataFrame) -> DataFrame:
     keyword occurring in t; else the class named exactly t; else the class of
     the type code; else 'unknown'.  A NULL type name goes straight to the
     code.  Adds ``device_class`` and ``method``.
+
+    Keywords are looked for in the distinct type names only, and the classes
+    found are joined back to the devices.
     """
-    rules = _catalog_rules(catalog)
-    t = F.lower(F.col("type_name"))
-    by_keyword: Column | None = None
-    for r in rules:
-        kws = [k.lower() for k in (r["keywords"] or []) if k is not None]
-        if not kws:
-            continue
-        hit = F.lit(False)
-        for k in kws:
-            hit = hit | t.contains(k)
-        by_keyword = (F.when(hit, F.lit(r["device_class"])) if by_keyword is None
-                      else by_keyword.when(hit, F.lit(r["device_class"])))
-    names = sorted({r["device_class"] for r in rules if r["device_class"] is not None})
-    by_name = F.when(t.isin(*names), t) if names else F.lit(None)
-    codes = broadcast_if_small(resolve_type_code(catalog).select(
-        F.col("device_type").alias("_code"), F.col("device_class").alias("_code_class")))
-    joined = devices.join(codes, devices["device_type"] == codes["_code"], "left")
-    kw = by_keyword if by_keyword is not None else F.lit(None).cast("string")
-    kw = F.when(t.isNotNull(), kw)
-    name = F.when(t.isNotNull(), by_name)
-    cls = F.coalesce(kw, name, F.col("_code_class"), F.lit(UNKNOWN))
-    method = (F.when(kw.isNotNull(), "keyword").when(name.isNotNull(), "name")
-              .when(F.col("_code_class").isNotNull(), "code").otherwise("none"))
+    t = F.lower("type_name")
+    rules = catalog.select("device_class", "priority", F.explode("keywords").alias("_keyword"))
+    by_keyword = (devices.select(t.alias("_type")).distinct()
+                  .join(rules, F.col("_type").contains(F.lower("_keyword")))
+                  .groupBy("_type").agg(F.min_by("device_class", F.struct("priority", "device_class")).alias("_by_keyword")))
+    by_name = catalog.select(F.col("device_class").alias("_by_name")).distinct()
+    by_code = resolve_type_code(catalog).select(
+        F.col("device_type").alias("_code"), F.col("device_class").alias("_by_code"))
+    joined = (devices.withColumn("_type", t).join(by_keyword, "_type", "left")
+              .join(by_name, F.col("_type") == F.col("_by_name"), "left")
+              .join(by_code, F.col("device_type") == F.col("_code"), "left"))
+    cls = F.coalesce("_by_keyword", "_by_name", "_by_code", F.lit(UNKNOWN))
+    method = (F.when(F.col("_by_keyword").isNotNull(), "keyword").when(F.col("_by_name").isNotNull(), "name")
+              .when(F.col("_by_code").isNotNull(), "code").otherwise("none"))
     return joined.select(*devices.columns, cls.alias("device_class"), method.alias("method"))
 
 
 def measurable(classified: DataFrame, points: DataFrame) -> DataFrame:
     """Mark devices that can be fetched: a known class with at least one point."""
-    n = broadcast_if_small(points.select("device_class", "n_points"))
+    n = points.select("device_class", "n_points")
     joined = classified.join(n, "device_class", "left")
     ok = (F.col("device_class") != UNKNOWN) & (F.coalesce("n_points", F.lit(0)) > 0)
     reason = F.when(ok, None).when(F.col("device_class") == UNKNOWN, "unknown_class").otherwise("no_points")
@@ -67,34 +51,31 @@ def measurable(classified: DataFrame, points: DataFrame) -> DataFrame:
 def _pieces(text: Column, lower: bool) -> Column:
     """Comma-separated list to trimmed (optionally lower-cased) non-empty pieces."""
     parts = F.split(F.coalesce(text, F.lit("")), ",")
-    stripped = F.transform(parts, lambda p: F.regexp_replace(p, r"^\s+|\s+$", ""))
+    stripped = F.transform(parts, lambda p: F.regexp_replace(p, r"(?U)^\s+|\s+\z", ""))
     if lower:
         stripped = F.transform(stripped, lambda p: F.lower(p))
     return F.filter(stripped, lambda p: p != "")
 
 
-ALL_STATIONS = "*"
+# Runs without a station list take every device; the devices are dealt into
+# this many parts, so that such a run is not one task's work.
+DEVICE_PARTS = 32
 
 
 def filter_by_station(devices: DataFrame, runs: DataFrame) -> DataFrame:
     """(run, device) pairs whose station is in the run's station list.
 
-    A null or blank list selects every device.  Each run becomes rows of
-    (run_id, station key), with the key ``*`` for a run without a list; each
-    device offers its own station and ``*``.  One equi-join then selects,
-    with no device x run product beyond the rows that are selected.
+    A null or blank list selects every device.
     """
     lists = runs.select("run_id", _pieces(F.col("ps_ids"), False).alias("_ids"))
-    wanted = lists.select(
-        "run_id",
-        F.explode(F.when(F.size("_ids") > 0, F.array_distinct("_ids"))
-                  .otherwise(F.array(F.lit(ALL_STATIONS)))).alias("_station"))
-    offered = devices.select(
-        "device_ps_key", "ps_id",
-        F.explode(F.array(F.col("ps_id"), F.lit(ALL_STATIONS))).alias("_station"))
-    picked = offered.filter(F.col("_station").isNotNull()).join(
-        broadcast_if_small(wanted), "_station")
-    return picked.select("run_id", "device_ps_key", "ps_id")
+    listed = lists.select("run_id", F.explode(F.array_distinct("_ids")).alias("ps_id"))
+    unlisted = lists.filter(F.size("_ids") == 0).select(
+        "run_id", F.explode(F.sequence(F.lit(0), F.lit(DEVICE_PARTS - 1))).alias("_part"))
+    offered = devices.select("device_ps_key", "ps_id")
+    part = F.pmod(F.xxhash64("device_ps_key"), F.lit(DEVICE_PARTS)).cast("int")
+    columns = ["run_id", "device_ps_key", "ps_id"]
+    return (offered.join(listed, "ps_id").select(*columns)
+            .unionByName(offered.withColumn("_part", part).join(unlisted, "_part").select(*columns)))
 
 
 def filter_by_device_type(selected: DataFrame, runs: DataFrame) -> DataFrame:
@@ -103,8 +84,7 @@ def filter_by_device_type(selected: DataFrame, runs: DataFrame) -> DataFrame:
     ``selected`` carries run_id, device_class and type_name; its columns are
     kept.  An empty list keeps every device of the run.
     """
-    lists = broadcast_if_small(
-        runs.select("run_id", _pieces(F.col("device_types"), True).alias("_types")))
+    lists = runs.select("run_id", _pieces(F.col("device_types"), True).alias("_types"))
     joined = selected.join(lists, "run_id")
     keep = ((F.size("_types") == 0)
             | F.array_contains("_types", F.col("device_class"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from solarmeld.functions import jsonfields as J
 from solarmeld.operators.readings import latest_per_key
-from solarmeld.operators.sizing import broadcast_if_small
 
 STATION_LISTING = ["run_id"]
 DEVICE_LISTING = ["run_id", "ps_id"]
@@ -64,8 +63,7 @@ def _nested_or_top(doc: Column, name: str) -> Column:
 
 def page_flags(pages: DataFrame) -> DataFrame:
     """Per page: failed, objects (array of variants), n_objects, row_count."""
-    doc = J.parse_object(F.col("body"))
-    parsed = pages.select("*", doc.alias("_doc"))
+    parsed = J.evaluate_once(pages, ["*"], _doc=J.parse_object(F.col("body")))
     d = F.col("_doc")
     failed = (F.col("error").isNotNull() | F.col("body").isNull() | d.isNull()
               | F.coalesce(J.result_code(d) != "1", F.lit(True)))
@@ -84,11 +82,15 @@ def cut_pages(flags: DataFrame, listing: list[str]) -> DataFrame:
     """Walk each listing's pages in page order and mark the accepted ones.
 
     A listing stops before a failed or empty page, and after a page that is
-    short or brings the running object count to exactly its rowCount.
+    short or brings the running object count to exactly its rowCount.  Of a
+    page asked for more than once (after an expired token) only the last
+    answer counts; the others are left out.
     Adds ``accepted`` and ``stop`` (the reason a page ends the listing).
     """
-    narrow = flags.select(*listing, "response_id", "page", "page_size",
-                          "failed", "n_objects", "row_count")
+    latest = Window.partitionBy(*listing, "page").orderBy(
+        *[F.col(c).desc() for c in ("fetched_at", "attempt", "response_id") if c in flags.columns])
+    narrow = flags.select(*listing, "response_id", "page", "page_size", "failed", "n_objects", "row_count",
+                          F.row_number().over(latest).alias("_latest")).filter("_latest = 1")
     order = Window.partitionBy(*listing).orderBy("page", "response_id")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     running = F.sum("n_objects").over(order.rowsBetween(Window.unboundedPreceding, 0))
@@ -128,7 +130,7 @@ def accepted_objects(flags: DataFrame, walked: DataFrame, entity: str) -> DataFr
     carry = [c for c in ("run_id", "ps_id", "page", "fetched_at") if c in flags.columns]
     objs = flags.filter(F.col("objects").isNotNull()).select(
         "response_id", *carry, F.posexplode("objects").alias("pos", "obj"))
-    kept = objs.join(broadcast_if_small(ok_ids), "response_id", "left_semi")
+    kept = objs.join(ok_ids, "response_id", "left_semi")
     return kept.select(F.lit(entity).alias("entity"), "response_id", *carry, "pos", "obj")
 
 

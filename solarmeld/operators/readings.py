@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from solarmeld.functions.timeparse import floor_minutes, user_date
+from solarmeld.functions.timeparse import floor_minutes
 from solarmeld.operators.runs import previous_utc_day
 from solarmeld.schemas import READING_KEY, READING_VERSION
 
@@ -79,8 +79,8 @@ def resample(readings: DataFrame, minutes: int = 5) -> DataFrame:
     One shuffle on (device, point, bucket); ``max_by`` over a struct of the
     ordering columns keeps the value of the latest sample even when NULL.
     """
-    if minutes <= 0 or 1440 % minutes:
-        raise ValueError("minutes must divide a day")
+    if not 1 <= minutes <= 1440:
+        raise ValueError("minutes must be from 1 to 1440")
     rows = readings.filter(F.col("point_id").isNotNull()).select(
         "device_ps_key", "point_id", "value", "value_text",
         floor_minutes(F.col("timestamp"), minutes).alias("bucket_start"),
@@ -90,8 +90,3 @@ def resample(readings: DataFrame, minutes: int = 5) -> DataFrame:
         last.alias("_last"), F.count(F.lit(1)).cast("int").alias("n_samples"))
     return agg.select("device_ps_key", "point_id", "bucket_start",
                       "_last.value", "_last.value_text", "n_samples")
-
-
-def valid_user_date(text):
-    """Column form of the typed-date check, for run tables."""
-    return user_date(text)

@@ -111,15 +111,11 @@ def present_slots(readings: DataFrame) -> DataFrame:
 
 def reading_completeness(readings: DataFrame) -> DataFrame:
     """Share of the day's 288 five-minute slots each device filled."""
-    slots = present_slots(readings).groupBy("device_ps_key", "reading_date").agg(
-        F.count(F.lit(1)).cast("int").alias("present_slots"))
-    points = (readings.filter(F.col("point_id").isNotNull())
-              .select("device_ps_key", "reading_date", "point_id").distinct()
-              .groupBy("device_ps_key", "reading_date").agg(F.count(F.lit(1)).cast("int").alias("points")))
-    out = slots.join(points, ["device_ps_key", "reading_date"], "left")
-    return out.select("device_ps_key", "reading_date", "present_slots",
-                      (F.col("present_slots") / F.lit(float(SLOTS_PER_DAY))).alias("completeness"),
-                      F.coalesce("points", F.lit(0)).alias("points"))
+    slot = floor_minutes(F.col("timestamp"), SLOT_MINUTES)
+    days = readings.groupBy("device_ps_key", "reading_date").agg(
+        F.size(F.collect_set(slot)).alias("present_slots"), F.size(F.collect_set("point_id")).alias("points"))
+    return days.select("device_ps_key", "reading_date", "present_slots",
+                       (F.col("present_slots") / F.lit(float(SLOTS_PER_DAY))).alias("completeness"), "points")
 
 
 def _slot_index(slot) -> F.Column:
@@ -240,13 +236,12 @@ def ingest_counts(valid: DataFrame, batches: DataFrame) -> DataFrame:
     (device, timestamp) seen in several records of one group unions its
     sets, so point values are counted without exploding every point.
     """
-    from solarmeld.operators.sizing import broadcast_if_small
 
     names = F.map_keys(point_fields(F.col("fields")))
     rows = valid.select("run_id", "device_ps_key", "timestamp", "slice_start", names.alias("_names"))
-    b = broadcast_if_small(batches.select("run_id", "batch_start", "batch_end"))
+    b = batches.select("run_id", "batch_start", "batch_end")
     placed = rows.join(b, (rows["run_id"] == b["run_id"])
-                       & (F.to_date(rows["slice_start"]).between(b["batch_start"], b["batch_end"])))
+                       & (F.to_date(rows["slice_start"]).between(b["batch_start"], b["batch_end"])), "left")
     placed = placed.select(rows["run_id"], "batch_start", "slice_start",
                            "device_ps_key", "timestamp", "_names")
     merged = F.array_distinct(F.flatten(F.collect_list("_names"))).alias("_names")
@@ -260,7 +255,9 @@ def ingest_counts(valid: DataFrame, batches: DataFrame) -> DataFrame:
     for level, keys, per_record in ((2, ["run_id", "batch_start", "slice_start"], per_slice),
                                     (1, ["run_id", "batch_start"], per_batch),
                                     (0, ["run_id"], per_run)):
-        counted = per_record.groupBy(*keys).agg(
+        # Records outside every batch (a run without accepted dates) count for the run alone.
+        inside = per_record if level == 0 else per_record.filter(F.col("batch_start").isNotNull())
+        counted = inside.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("records"), F.sum(F.size("_names")).cast("long").alias("point_values"))
         shaped = counted.select(
             "run_id",

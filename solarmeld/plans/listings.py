@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from solarmeld.operators import listings as L
 from solarmeld.operators.readings import latest_per_key
 from solarmeld.operators.runs import SYNC_DEVICES
-from solarmeld.operators.sizing import broadcast_if_small
 from solarmeld.sources import landed
 
 STATION_COLUMNS = [f[0] for f in L.STATION_FIELDS]
@@ -165,8 +164,8 @@ def device_listing_targets(spark: SparkSession, root: str) -> DataFrame:
     target = F.regexp_replace(F.col("sync_target"), r"^\s+|\s+$", "")
     syncs = runs.select("run_id", "started_at", target.alias("_target"))
     single = syncs.filter(F.lower("_target") != "all").select("run_id", F.col("_target").alias("ps_id"))
-    all_runs = broadcast_if_small(syncs.filter(F.lower("_target") == "all").select(
-        F.col("run_id").alias("_run"), F.col("started_at").alias("_started")))
+    all_runs = syncs.filter(F.lower("_target") == "all").select(
+        F.col("run_id").alias("_run"), F.col("started_at").alias("_started"))
     station_pages = landed.station_pages(spark, root)
     objs = L.project_stations(station_objects(station_pages)).filter(F.col("ps_id").isNotNull())
     # Stations known to each 'all' run: objects of pages fetched before it started.

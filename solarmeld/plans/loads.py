@@ -21,9 +21,8 @@ from solarmeld.operators import responses as R
 from solarmeld.operators.readings import STORED_COLUMNS
 from solarmeld.operators.runs import (FETCH_ACTIONS, FETCH_HISTORICAL, FETCH_YESTERDAY,
                                       fetch_windows)
-from solarmeld.operators.sizing import broadcast_if_small
 from solarmeld.plans import readings as PR
-from solarmeld.plans.tables import merge_partitioned, read_table, replace_partitions
+from solarmeld.plans.tables import merge_partitioned, read_table, replace_runs
 from solarmeld.session import new_work_dir
 from solarmeld.sources import landed
 
@@ -49,11 +48,11 @@ class LoadReport:
         return f"{self.warehouse}/ingest_counts"
 
 
-def merge_readings(spark: SparkSession, rows: DataFrame, warehouse: str) -> list:
+def merge_readings(spark: SparkSession, rows: DataFrame, warehouse: str, touched: list | None = None) -> list:
     """Merge long reading rows into ``warehouse``/readings; returns rewritten dates."""
     return merge_partitioned(spark, rows.select(*STORED_COLUMNS), f"{warehouse}/readings",
                              schemas.READINGS, schemas.READING_KEY, schemas.READING_VERSION,
-                             "reading_date", READING_SORT)
+                             "reading_date", READING_SORT, touched)
 
 
 def load_responses(spark: SparkSession, responses: DataFrame, windows: DataFrame,
@@ -71,7 +70,7 @@ def load_responses(spark: SparkSession, responses: DataFrame, windows: DataFrame
     """
     from pyspark import StorageLevel
 
-    scoped = responses.join(broadcast_if_small(windows.select("run_id", "start_day", "end_day")), "run_id")
+    scoped = responses.join(windows.select("run_id", "start_day", "end_day"), "run_id")
     routed = R.route(R.with_request_parts(scoped), keep=("start_day", "end_day", "slice_start"))
     routed = routed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -79,7 +78,9 @@ def load_responses(spark: SparkSession, responses: DataFrame, windows: DataFrame
         valid = R.valid_records(checked)
         day = F.to_date("timestamp")
         in_range = valid.filter(day.between(F.col("start_day"), F.col("end_day")))
-        touched = merge_readings(spark, R.explode_points(in_range), warehouse)
+        # The dates are known from the records, before they become many rows.
+        dates = [row[0] for row in in_range.select(day).distinct().collect()]
+        touched = merge_readings(spark, R.explode_points(in_range), warehouse, dates)
 
         statuses = routed.select(
             *R.RESPONSE_META, "request", "status", "result_code",
@@ -92,11 +93,11 @@ def load_responses(spark: SparkSession, responses: DataFrame, windows: DataFrame
             merge_reject_facts(spark, statuses, bad, warehouse)
             return touched
         rejects = R.response_rejects(statuses).unionByName(bad)
-        replace_partitions(rejects, f"{warehouse}/rejects", "run_id")
+        replace_runs(rejects, windows, f"{warehouse}/rejects")
 
         batches = PL.date_batches(windows)
         counts = RP.ingest_counts(valid, batches)
-        replace_partitions(counts, f"{warehouse}/ingest_counts", "run_id")
+        replace_runs(counts, windows, f"{warehouse}/ingest_counts")
     finally:
         routed.unpersist()
     return touched
@@ -157,7 +158,7 @@ def load_previous_day(spark: SparkSession, root: str, warehouse: str | None = No
 def touched_dates(spark: SparkSession, root: str) -> DataFrame:
     """Reading dates each fetch run's in-range accepted records touch."""
     win = fetch_windows(landed.harvest_runs(spark, root)).select("run_id", "start_day", "end_day")
-    resp = PR.distinct_responses(spark, root).join(broadcast_if_small(win), "run_id")
+    resp = PR.distinct_responses(spark, root).join(win, "run_id")
     checked = R.records(R.entries(R.route(resp, keep=("start_day", "end_day"))))
     day = F.to_date("timestamp")
     valid = checked.filter(F.col("reason").isNull() & day.between(F.col("start_day"), F.col("end_day")))

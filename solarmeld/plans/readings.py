@@ -10,13 +10,25 @@ from solarmeld.operators.readings import (STORED_COLUMNS, filter_date_range as _
                                           filter_yesterday as _yesterday, latest_per_key,
                                           resample)
 from solarmeld.operators.runs import FETCH_ACTIONS, fetch_windows
-from solarmeld.operators.sizing import broadcast_if_small
+from solarmeld.session import new_work_dir
 from solarmeld.sources import landed
 
 
 def distinct_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Landed responses with repeated landings (same ``response_id``) collapsed."""
-    return landed.minute_responses(spark, root).dropDuplicates(["response_id"])
+    """Landed responses with repeated landings (same ``response_id``) collapsed.
+
+    Few responses land twice.  Their ids are looked up first, from that one
+    column, so that only their bodies are shuffled.
+    """
+    every = landed.minute_responses(spark, root)
+    path = new_work_dir(spark, "repeated-landings")
+    (every.groupBy("response_id").agg(F.count("*").alias("n")).filter("n > 1").select("response_id")
+     .write.mode("overwrite").parquet(path))
+    repeated = spark.read.schema("response_id long").parquet(path)
+    if repeated.isEmpty():
+        return every
+    once = every.join(repeated, "response_id", "left_anti")
+    return once.unionByName(every.join(repeated, "response_id", "left_semi").dropDuplicates(["response_id"]))
 
 
 def _checked(spark: SparkSession, root: str):
@@ -80,21 +92,21 @@ def all_reading_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_readings(spark: SparkSession, root: str) -> DataFrame:
     """The newest version of every reading key across all fetches."""
-    return latest_per_key(all_reading_rows(spark, root)).select(*STORED_COLUMNS)
+    return latest_per_key(all_reading_rows(spark, root), cluster=["reading_date"]).select(*STORED_COLUMNS)
 
 
 def run_reading_rows(spark: SparkSession, root: str,
                      actions: tuple[str, ...] = FETCH_ACTIONS) -> DataFrame:
     """Long rows of accepted fetch runs, kept inside each run's day range.
 
-    Responses are joined to the (small, size-checked) run windows first so
+    Responses are joined to the run windows first so
     that responses of refused runs are never parsed; the day filter runs on
     records before they are exploded into points.
     """
     windows = (fetch_windows(landed.harvest_runs(spark, root))
                .filter(F.col("action").isin(*actions))
                .select("run_id", "start_day", "end_day"))
-    resp = landed.minute_responses(spark, root).join(broadcast_if_small(windows), "run_id")
+    resp = landed.minute_responses(spark, root).join(windows, "run_id")
     checked = R.records(R.entries(R.route(resp, keep=("start_day", "end_day"))))
     day = F.to_date("timestamp")
     valid = checked.filter(F.col("reason").isNull()
@@ -108,7 +120,7 @@ def ingested_readings(spark: SparkSession, root: str,
     every accepted run of the given kinds.  This is the batch form of the
     streaming ingest and the input of the reading reports."""
     rows = run_reading_rows(spark, root, actions)
-    return latest_per_key(rows).select(*STORED_COLUMNS, "ps_id")
+    return latest_per_key(rows, cluster=["reading_date"]).select(*STORED_COLUMNS, "ps_id")
 
 
 def filter_date_range(spark: SparkSession, root: str, start_date: str = "2025-10-01",

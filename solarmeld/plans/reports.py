@@ -117,10 +117,8 @@ def orphan_readings(spark: SparkSession, root: str) -> DataFrame:
 def device_points(spark: SparkSession, root: str) -> DataFrame:
     """Each measurable stored device with the ordered points its class requests."""
     from solarmeld.operators.catalog import catalog_points
-    from solarmeld.operators.sizing import broadcast_if_small
     from solarmeld.sources import landed
-    points = broadcast_if_small(catalog_points(landed.point_catalog(spark, root))
-                                .select("device_class", "points", "n_points"))
+    points = catalog_points(landed.point_catalog(spark, root)).select("device_class", "points", "n_points")
     devices = PD.measurable_devices(spark, root).filter("measurable")
     return devices.join(points, "device_class").select(
         "device_ps_key", "ps_id", "device_class", "points", "n_points")
@@ -128,13 +126,19 @@ def device_points(spark: SparkSession, root: str) -> DataFrame:
 
 def station_day_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per station and day: devices that reported, measurable devices stored,
-    and their ratio.  A device counts for the station it is stored under."""
-    from solarmeld.operators.sizing import broadcast_if_small
+    and their ratio.
+
+    Every station with measurable devices has a row for every day on which any
+    device reported, so a silent station shows with 0.  A device counts for
+    the station it is stored under.
+    """
     measurable = PD.measurable_devices(spark, root).filter("measurable").select("device_ps_key", "ps_id")
     fleet = measurable.groupBy("ps_id").agg(F.count(F.lit(1)).alias("measurable_devices"))
     seen = PR.ingested_readings(spark, root).select("device_ps_key", "reading_date").distinct()
-    reporting = (seen.join(broadcast_if_small(measurable, 1_000_000), "device_ps_key")
-                 .groupBy("ps_id", "reading_date").agg(F.count(F.lit(1)).alias("reporting_devices")))
-    out = reporting.join(fleet, "ps_id")
-    return out.select("ps_id", "reading_date", "reporting_devices", "measurable_devices",
-                      (F.col("reporting_devices") / F.col("measurable_devices")).alias("coverage"))
+    reporting = (seen.join(measurable, "device_ps_key").groupBy("ps_id", "reading_date")
+                 .agg(F.count(F.lit(1)).alias("_reporting")))
+    # The result has this size: a row for each station and day.
+    out = fleet.crossJoin(seen.select("reading_date").distinct()).join(reporting, ["ps_id", "reading_date"], "left")
+    devices = F.coalesce("_reporting", F.lit(0))
+    return out.select("ps_id", "reading_date", devices.alias("reporting_devices"), "measurable_devices",
+                      (devices / F.col("measurable_devices")).alias("coverage"))

@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from solarmeld.operators import listings as L
-from solarmeld.plans.tables import merge_snapshot, read_table, replace_partitions
+from solarmeld.plans.tables import merge_snapshot, read_table, replace_runs
 from solarmeld.session import new_work_dir
 from solarmeld.sources import landed
 
-FRAGMENT_CHARS = 200
-
 
 def _table_schema(fields, key_type=T.StringType()) -> T.StructType:
     kinds = {"text": T.StringType(), "double": T.DoubleType(), "int": T.IntegerType()}
@@ -44,16 +42,16 @@ def _sync(spark: SparkSession, pages: DataFrame, warehouse: str, name: str, list
                    f"{warehouse}/{name}", schema, [key], L.PAGE_VERSION)
 
     failed = (pages.select("run_id", "response_id", "page", "body", "error")
-              .join(flags.filter("failed").select("response_id"), "response_id", "left_semi")
+              .join(flags.filter("failed").join(walked, "response_id", "left_semi").select("response_id"), "response_id", "left_semi")
               .select("run_id", "response_id", "page", F.lit(None).cast("int").alias("pos"),
                       F.lit(L.FAILED_PAGE).alias("reason"),
-                      F.left(F.coalesce("error", "body"), F.lit(FRAGMENT_CHARS)).alias("fragment")))
+                      F.coalesce("error", "body").alias("fragment")))
     keyless = projected.filter(F.col(key).isNull()).join(
         objects.select("response_id", "pos", "page", F.to_json("obj").alias("_obj")), ["response_id", "pos"]
     ).select("run_id", "response_id", "page", "pos", F.lit(f"missing_{key}").alias("reason"),
-             F.left("_obj", F.lit(FRAGMENT_CHARS)).alias("fragment"))
-    replace_partitions(failed.unionByName(keyless), f"{warehouse}/{name}_quarantine", "run_id")
-    replace_partitions(L.listing_summary(walked, listing), f"{warehouse}/{name}_listings", "run_id")
+             F.col("_obj").alias("fragment"))
+    replace_runs(failed.unionByName(keyless), pages, f"{warehouse}/{name}_quarantine")
+    replace_runs(L.listing_summary(walked, listing), pages, f"{warehouse}/{name}_listings")
     return read_table(spark, f"{warehouse}/{name}", schema)
 
 

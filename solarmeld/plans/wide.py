@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from solarmeld.plans import readings as PR
 from solarmeld.plans.tables import merge_into_database
 
-# Distinct point ids become columns; beyond this many the wide shape is
-# refused rather than building an unbounded schema.
-MAX_POINT_COLUMNS = 5_000
-
 
 def widen(readings: DataFrame) -> DataFrame:
     """One row per (device, timestamp), one DOUBLE column per point id.
@@ -19,12 +15,12 @@ def widen(readings: DataFrame) -> DataFrame:
     The distinct point ids (a catalog-sized list) are read first so the
     pivot has a fixed column list; a timestamp whose rows all lack a point
     still gets a row, with every point column NULL.
+
+    Point ids are case-sensitive.  Writing a table that has both ``p1`` and
+    ``P1`` needs a session with ``spark.sql.caseSensitive`` set to true.
     """
-    ids = [r[0] for r in readings.filter(F.col("point_id").isNotNull())
-           .select("point_id").distinct().limit(MAX_POINT_COLUMNS + 1).collect()]
-    if len(ids) > MAX_POINT_COLUMNS:
-        raise ValueError("too many distinct point ids for a wide table")
-    ids = sorted(ids)
+    ids = sorted(r[0] for r in readings.filter(F.col("point_id").isNotNull())
+                 .select("point_id").distinct().collect())
     grouped = readings.groupBy("device_ps_key", "timestamp")
     if not ids:
         return grouped.agg(F.count(F.lit(1)).alias("_n")).drop("_n")

@@ -16,36 +16,41 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     Column pruning and filter pushdown reach the Parquet scan, so callers
     should select only what they use.
+
+    Bodies may repeat a field name, which counts as valid JSON; the session is
+    set to accept that, and the last value is kept.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.schema(schemas.LANDED[name]).parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than cores.
+def landed_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table as a stream, whether it is one file or a folder of files.
 
-    A landing written as a few large files (one row group each) would
-    otherwise be parsed by a handful of tasks.  The split count is known at
-    planning time; a large landing already has many splits and is left as
-    it is, so no shuffle is added at scale.  Round-robin, not by key, so a
-    hot key or a large group of copies cannot gather in one task.
+    A ``root`` without ``<name>.parquet`` is itself the folder of files.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    reader = spark.readStream.schema(schemas.LANDED[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return reader.parquet(root)
+    if files.getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(root, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def minute_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Landed minute-data responses, spread for the JSON parse."""
-    return spread(read_landed(spark, root, "minute_responses"))
+    return read_landed(spark, root, "minute_responses")
 
 
 def station_pages(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_landed(spark, root, "station_pages"))
+    return read_landed(spark, root, "station_pages")
 
 
 def device_pages(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_landed(spark, root, "device_pages"))
+    return read_landed(spark, root, "device_pages")
 
 
 def harvest_runs(spark: SparkSession, root: str) -> DataFrame:

@@ -21,32 +21,26 @@ from solarmeld.session import new_work_dir
 from solarmeld.sources import landed
 
 
-def response_stream(spark: SparkSession, source: str, name: str = "minute_responses",
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed responses as a stream.
-
-    ``source`` is either a folder of Parquet files of responses, or a folder
-    holding ``<name>.parquet`` (the landed-table layout).
-    """
-    reader = spark.readStream.schema(schemas.MINUTE_RESPONSES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if landed_file_layout(spark, source, name):
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
-    return reader.parquet(source)
-
-
-def landed_file_layout(spark: SparkSession, source: str, name: str) -> bool:
-    from solarmeld.plans.tables import path_exists
-    return path_exists(spark, f"{source.rstrip('/')}/{name}.parquet")
+def response_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed responses as a stream (see ``landed_stream``)."""
+    return landed.landed_stream(spark, source, "minute_responses", max_files_per_trigger)
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, runs: DataFrame, warehouse: str,
                  epoch_id: int) -> list:
-    """Merge one micro-batch of responses and its reject facts."""
+    """Merge one micro-batch of responses and its reject facts.
+
+    Responses of runs that the run log does not list yet wait in the
+    warehouse and are tried again with the next batch.
+    """
+    from solarmeld.plans.tables import read_table
+    waiting = read_table(spark, f"{warehouse}/waiting/{epoch_id - 1}", schemas.MINUTE_RESPONSES)
+    batch = batch.unionByName(waiting)
+    (batch.join(runs.select("run_id"), "run_id", "left_anti").select(*batch.columns)
+     .write.mode("overwrite").parquet(f"{warehouse}/waiting/{epoch_id}"))
     from solarmeld.plans.loads import load_responses
     windows = fetch_windows(runs).filter(F.col("action").isin(*FETCH_ACTIONS))
-    return load_responses(spark, landed.spread(batch), windows, warehouse, run_reports=False)
+    return load_responses(spark, batch, windows, warehouse, run_reports=False)
 
 
 def store_reject_facts(spark: SparkSession, batch: DataFrame, warehouse: str) -> None:
@@ -57,7 +51,6 @@ def store_reject_facts(spark: SparkSession, batch: DataFrame, warehouse: str) ->
     which needs every attempt of a request, possibly from other batches.
     """
     from solarmeld.plans.loads import merge_reject_facts
-    batch = landed.spread(batch)
     statuses = R.response_statuses(batch)
     ents = R.entries(R.route(batch.dropDuplicates(["response_id"])))
     bad = R.record_rejects(ents, R.records(ents))

@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from solarmeld import schemas
 from solarmeld.operators import listings as L
-from solarmeld.plans.tables import merge_partitioned, path_exists, read_table, remove_own_folder
+from solarmeld.plans.tables import merge_partitioned, path_exists, read_table, remove_own_folder, replace_runs
 from solarmeld.session import new_work_dir
+from solarmeld.sources import landed
 from solarmeld.streaming.ingest import rejects_view, response_stream, store_reject_facts
 
 
@@ -36,15 +37,13 @@ def streaming_reject_monitor(spark: SparkSession, root: str, warehouse: str | No
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         store_reject_facts(spark, batch, warehouse)
-        runs = [r[0] for r in batch.select("run_id").distinct().collect()]
-        counts = reject_counts(spark, warehouse).filter(F.col("run_id").isin(runs))
-        (counts.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .partitionBy("run_id").parquet(counts_path))
+        counts = reject_counts(spark, warehouse).join(batch.select("run_id"), "run_id", "left_semi")
+        replace_runs(counts, batch, counts_path)
 
     _start(response_stream(spark, root), on_batch, f"{warehouse}/_checkpoint").awaitTermination()
     schema = T.StructType([T.StructField("reason", T.StringType()), T.StructField("n", T.LongType()),
                            T.StructField("run_id", T.StringType())])
-    return read_table(spark, counts_path, schema).select("run_id", "reason", "n")
+    return read_table(spark, counts_path, schema).filter("reason IS NOT NULL").select("run_id", "reason", "n")
 
 
 PAGE_SCHEMA = schemas.DEVICE_PAGES
@@ -61,21 +60,15 @@ def device_status_batch(spark: SparkSession, batch: DataFrame, warehouse: str) -
     """
     merge_partitioned(spark, batch, f"{warehouse}/pages", PAGE_SCHEMA, ["response_id"],
                       ["fetched_at", "attempt"], "run_id", ["ps_id", "page"])
-    runs = [r[0] for r in batch.select("run_id").distinct().collect()]
-    if not runs:
+    if batch.isEmpty():
         return
-    pages = read_table(spark, f"{warehouse}/pages", PAGE_SCHEMA).filter(F.col("run_id").isin(runs))
+    pages = read_table(spark, f"{warehouse}/pages", PAGE_SCHEMA).join(batch.select("run_id"), "run_id", "left_semi")
     flags = L.page_flags(pages)
     walked = L.cut_pages(flags, L.DEVICE_LISTING)
     projected = L.project_devices(L.accepted_objects(flags, walked, "device"))
     stored = projected.select("run_id", "response_id", "pos", "fetched_at",
                               *[f[0] for f in L.DEVICE_FIELDS])
-    # One keyless marker row per run, so a run whose accepted set became
-    # empty still replaces its old objects; refresh drops keyless rows.
-    markers = spark.createDataFrame([(r,) for r in runs], "run_id string")
-    stored = stored.unionByName(markers, allowMissingColumns=True)
-    (stored.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .partitionBy("run_id").parquet(f"{warehouse}/objects"))
+    replace_runs(stored, batch, f"{warehouse}/objects")
     objects = spark.read.parquet(f"{warehouse}/objects")
     devices = L.refresh(objects, "device_ps_key", L.DEVICE_FIELDS)
     staging = f"{warehouse}/devices.next"
@@ -87,10 +80,7 @@ def device_status_batch(spark: SparkSession, batch: DataFrame, warehouse: str) -
 def streaming_device_status(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Keep the devices table up to date from device-list pages as they land."""
     warehouse = warehouse or new_work_dir(spark, "device-status")
-    reader = spark.readStream.schema(PAGE_SCHEMA)
-    if path_exists(spark, f"{root.rstrip('/')}/device_pages.parquet"):
-        reader = reader.option("pathGlobFilter", "device_pages.parquet")
-    stream = reader.parquet(root)
+    stream = landed.landed_stream(spark, root, "device_pages")
     _start(stream, lambda b, e: device_status_batch(spark, b, warehouse),
            f"{warehouse}/_checkpoint").awaitTermination()
     cols = ["device_ps_key", "ps_id", "dev_status", "dev_fault_status", "fetched_at"]

@@ -68,3 +68,33 @@ def test_station_listing_stops_on_short_page(spark, scratch):
     landed = api.fetch_station_list(spark, "st", lambda: ScriptedTransport(script), f"{scratch}/land",
                                     delay_seconds=0, page_size=2)
     assert sorted(r.page for r in landed.collect()) == [1, 2, 3]
+
+
+def test_a_listing_goes_on_after_an_expired_token(spark, scratch):
+    from solarmeld.operators import listings as L
+    script = {key({"curPage": 1, "size": 2}): [{"result_code": "30001"}, page(1, 2)],
+              key({"curPage": 2, "size": 2}): [page(2, 1)]}
+    landed = api.fetch_station_list(spark, "st", lambda: ScriptedTransport(script), f"{scratch}/land",
+                                    delay_seconds=0, page_size=2)
+    summary = L.listing_summary(L.cut_pages(L.page_flags(landed), L.STATION_LISTING), L.STATION_LISTING).first()
+    assert (summary.pages_accepted, summary.objects_accepted, summary.stop_reason) == (2, 3, "short_page")
+
+
+class LockedTransport(ScriptedTransport):
+    """Refuses the first login."""
+
+    logins = 0
+
+    def login(self):
+        self.logins += 1
+        if self.logins == 1:
+            raise RuntimeError("login refused")
+        return "made-up-token"
+
+
+def test_a_refused_login_fails_one_request_only(spark, scratch):
+    payloads = [{"ps_key_list": [k], "points": "p1"} for k in "ab"]
+    script = {key(p): [{"result_code": "1", "result_data": {}}] for p in payloads}
+    work = spark.createDataFrame([("r", 1, json.dumps(p)) for p in payloads], "run_id string, ps_id long, payload string")
+    landed = api.fetch_minute_data(spark, work, lambda: LockedTransport(script), f"{scratch}/land", delay_seconds=0)
+    assert sorted((r.error is not None) for r in landed.collect()) == [False, True]

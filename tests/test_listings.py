@@ -81,12 +81,15 @@ def test_sync_job_is_idempotent_and_quarantines(spark, data_dir, scratch):
     import os
     from solarmeld.plans import listings as PL
     from solarmeld.plans import sync
+    from solarmeld.plans.tables import read_runs
+    from solarmeld.sources import landed
     root = os.path.join(data_dir, "odd")
     first = sorted(sync.refresh_devices(spark, root, scratch).collect())
     again = sorted(sync.refresh_devices(spark, root, scratch).collect())
     assert first == again == sorted(PL.refresh_devices_table(spark, root).collect())
-    quarantine = spark.read.parquet(f"{scratch}/devices_quarantine")
-    assert quarantine.filter("reason = 'failed_page'").count() >= 0
+    flags = L.page_flags(landed.device_pages(spark, root))
+    quarantine = read_runs(spark, f"{scratch}/devices_quarantine", "reason")
+    assert quarantine.filter("reason = 'failed_page'").count() == flags.filter("failed").count()
     assert spark.read.parquet(f"{scratch}/devices_listings").count() > 0
     stations = sorted(sync.refresh_stations(spark, root, scratch).collect())
     assert stations == sorted(PL.refresh_stations_table(spark, root).collect())

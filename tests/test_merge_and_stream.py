@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from solarmeld import schemas
 from solarmeld.plans import loads as LD
 from solarmeld.plans import readings as PR
+from solarmeld.plans.tables import read_runs
 from solarmeld.sources import landed
 from solarmeld.streaming import ingest as ST
 
@@ -71,7 +72,7 @@ def test_backfill_is_idempotent_and_matches_batch(spark, data_dir, scratch):
     batch = PR.ingested_readings(spark, root, ("fetch_historical",)).drop("ps_id")
     assert sorted(batch.collect()) == once
     assert report.touched_dates
-    rejects = spark.read.parquet(report.rejects)
+    rejects = read_runs(spark, report.rejects, "reason")
     assert rejects.count() > 0
 
 
@@ -100,7 +101,10 @@ def test_stream_equals_batch_across_restart(spark, data_dir, scratch):
     streamed = sorted(LD.readings_table(spark, wh).collect())
     batch = sorted(PR.ingested_readings(spark, root).drop("ps_id").collect())
     assert streamed == batch
-    assert ST.rejects_view(spark, wh).filter(F.col("reason") == "token_expired").count() >= 0
+    from solarmeld.plans import planning as PP
+    fetched = runs().filter(F.col("action").startswith("fetch")).select("run_id")
+    batch = PP.rejects_report(spark, root).join(fetched, "run_id", "left_semi")
+    assert ST.rejects_view(spark, wh).count() == batch.count()
 
 
 def test_stream_monitors_equal_batch(spark, data_dir, scratch):
