@@ -4,8 +4,8 @@ Assignments, access keys and long hex strings are reported wherever they
 stand.  Weaker parts (other key identifiers, random-looking strings, service
 addresses) mean little alone: they are reported only when a part that
 completes them stands within ``SCOPE`` characters.  Which do is an interval
-join: scopes are cut into tiles, parts meet by text and tile, and the exact
-distance is checked on the pairs; a semi-join keeps each part once.
+join: scopes are cut into tiles, parts meet by text and any tile that they
+touch, and the exact distance is checked on the pairs; each part is kept once.
 """
 
 from __future__ import annotations
@@ -62,11 +62,12 @@ def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
         F.col("row").alias("_row"), F.col("role").alias("_role"), F.col("part.start").alias("_start"),
         F.col("part.end").alias("_end"),
         F.explode(F.sequence(tile(F.col("part.start") - scope), tile(F.col("part.end") + scope))).alias("_tile"))
-    weak = parts.filter("weak").withColumn("tile", tile(F.col("part.start")))
+    weak = parts.filter("weak").withColumn(
+        "tile", F.explode(F.sequence(tile(F.col("part.start")), tile(F.col("part.end")))))
     near = ((F.col("part.start") - F.col("_end") <= scope) & (F.col("_start") - F.col("part.end") <= scope))
     ahead = weak.join(other, (F.col("row") == F.col("_row")) & (F.col("tile") == F.col("_tile"))
                       & (F.col("role") != F.col("_role")) & near, "left_semi")
-    return ahead.select("row", "part")
+    return ahead.select("row", "part").distinct()
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
