@@ -7,7 +7,7 @@ import datetime as dt
 import glob
 import os
 
-from conftest import ok_body, response_row, responses_df
+from landed_rows import ok_body, response_row, responses_df
 from pyspark.sql import functions as F
 
 from solarmeld import schemas

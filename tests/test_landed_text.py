@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from conftest import ok_body, response_row, responses_df
+from landed_rows import ok_body, response_row, responses_df
 from pyspark.sql import functions as F
 
 from solarmeld.functions import jsonfields as J

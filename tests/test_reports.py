@@ -7,7 +7,7 @@ import datetime as dt
 import os
 import random
 
-from conftest import ok_body, response_row, responses_df
+from landed_rows import ok_body, response_row, responses_df
 from solarmeld import schemas
 from solarmeld.operators import reports as RP
 from solarmeld.operators import responses as R

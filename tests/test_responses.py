@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import ok_body, response_row, responses_df
+from landed_rows import ok_body, response_row, responses_df
 from solarmeld.operators import responses as R
 
 
