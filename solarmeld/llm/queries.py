@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarmeld.llm import benchmark_leaks, credentials, exact_copies, personal_data, quality, repeated_passages, shingle_join, source_mixing, spans, url_templates, web_archive
+from solarmeld.llm import benchmark_leaks, byte_pairs, credentials, exact_copies, personal_data, quality, repeated_passages, shingle_join, source_mixing, spans, url_templates, web_archive
 from solarmeld.llm.store import table
 
 
@@ -90,3 +92,17 @@ def leaked_test_items(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that documents share with an earlier one."""
     return repeated_passages.find_repeated_passages(table(spark, root, "documents"))
+
+
+def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """How many tokens each document has, with digests of the tokens and of the text they give back.
+
+    ``tokenizer`` is a tokenizer file; by default the byte-level one in the
+    folder that ``TOKENIZER_DIR`` names.
+    """
+    merges = byte_pairs.read_merges(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = byte_pairs.encode_texts(table(spark, root, "documents"), merges)
+    return byte_pairs.decode_tokens(encoded, merges).select(
+        F.col("id").alias("doc_id"), F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
