@@ -8,8 +8,9 @@ windows of fixed size, and only the tokens themselves take more memory for a
 longer text.  Decoding puts the tokens' bytes through a decoder that keeps at
 most one unfinished character.
 
-Which characters are letters and numbers follows the installed ``regex``
-package.  A null text counts as empty and has no tokens.  Rows that repeat are encoded
+Letters and numbers are what Python's Unicode tables call so; a tokenizer built
+with newer tables may split a text with newer letters in other places.  A null
+text counts as empty and has no tokens.  Rows that repeat are encoded
 each by itself, and other columns of the documents play no part.
 """
 
@@ -17,29 +18,55 @@ from __future__ import annotations
 
 import codecs
 import json
+import re
+import sys
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import accumulate, batched, pairwise
+from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Where byte-level tokenizers split a text before merging.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def characters_of(kind: str, last: int) -> str:
+    """All characters up to ``last`` of a Unicode category (such as L, letters) as ranges of a pattern."""
+    inside = [n for n in range(last + 1) if unicodedata.category(chr(n))[0] == kind]
+    ends = [n for n, after in zip(inside, [*inside[1:], 0]) if after != n + 1]
+    starts = [n for n, before in zip(inside, [-1, *inside]) if before != n - 1]
+    return "".join(f"\\U{start:08x}-\\U{end:08x}" for start, end in zip(starts, ends))
+
+
+@cache
+def word_pattern(last: int = sys.maxunicode) -> re.Pattern:
+    """Where byte-level tokenizers split a text of characters up to ``last`` before merging."""
+    letters, digits = characters_of("L", last), characters_of("N", last)
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{digits}]+| ?[^{SPACES}{letters}{digits}]+"
+                      f"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+
+
+BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
+
+
+def words(text: str) -> list[str]:
+    """The words of a text, by the shortest lists of letters that do for it, which are searched fastest."""
+    last = 0x7F if text.isascii() else sys.maxunicode if BEYOND_16_BITS.search(text) else 0xFFFF
+    return word_pattern(last).findall(text)
+
+
 # No word goes on from other characters into white space.
-BETWEEN_WORDS = regex.compile(r"(?<=\S)(?=\s)")
+BETWEEN_WORDS = re.compile(f"(?<=[^{SPACES}])(?=[{SPACES}])")
 TEXT_PIECE = 1 << 18
 # Tokens of this many words are kept, as most words come again; longer words are not.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
 KEPT_LENGTH = 48
 # Rows that go through Python at a time, as their tokens take more room than the texts.
 ROWS_AT_ONCE = 512
-# More than any token id, and more than any place in a merge list times that.
-IDS = 1 << 24
-NEVER = 1 << 62
 
 
 def byte_characters() -> dict[str, int]:
@@ -55,17 +82,17 @@ def byte_characters() -> dict[str, int]:
 
 @dataclass
 class Merges:
-    """A merge list over token ids: which pairs merge, in which order, into what."""
+    """A merge list over token ids: pairs in the order in which they merge, and what each gives."""
 
     tokens: dict[int, bytes]
-    merged: dict[tuple[int, int], tuple[int, int]]
+    pairs: list[tuple[int, int]]
+    merged: list[int]
     added: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self):
         single = {token: i for i, token in self.tokens.items() if len(token) == 1 and i not in self.added.values()}
         self.of_byte = [single.get(bytes([byte])) for byte in range(256)]
-        # The place in the list and the new token as one number, which is quick to compare.
-        self.steps = {pair: rank * IDS + whole for pair, (rank, whole) in self.merged.items()}
+        self.place = {pair: place for place, pair in enumerate(self.pairs)}
         self.lookahead = self._lookahead()
         self.window = 2 * self.lookahead
 
@@ -78,7 +105,7 @@ class Merges:
         further.  The longest such chain is found merge by merge.
         """
         left, reach, longest = {}, {}, 1
-        for (a, b), (_, whole) in sorted(self.merged.items(), key=lambda merge: merge[1][0]):
+        for (a, b), whole in zip(self.pairs, self.merged):
             before, part = 0, b
             while part is not None:
                 before = max(before, reach.get(part, 0))
@@ -92,15 +119,16 @@ class Merges:
     def merge(self, word: bytes) -> list[int]:
         """Tokens of a short word: the earliest merge in the list that fits comes first."""
         ids = [self.of_byte[byte] for byte in word]
-        steps = [self.steps.get(pair, NEVER) for pair in pairwise(ids)]
-        while steps and (step := min(steps)) != NEVER:
+        place, never = self.place.get, len(self.pairs)
+        steps = [place(pair, never) for pair in zip(ids, ids[1:])]
+        while steps and (step := min(steps)) != never:
             at = steps.index(step)
-            ids[at:at + 2] = [step % IDS]
-            del steps[at]
+            ids[at] = self.merged[step]
+            del ids[at + 1], steps[at]
             if at:
-                steps[at - 1] = self.steps.get((ids[at - 1], ids[at]), NEVER)
+                steps[at - 1] = place((ids[at - 1], ids[at]), never)
             if at < len(steps):
-                steps[at] = self.steps.get((ids[at], ids[at + 1]), NEVER)
+                steps[at] = place((ids[at], ids[at + 1]), never)
         return ids
 
     def word_tokens(self, word: bytes) -> Iterator[int]:
@@ -133,11 +161,9 @@ def read_merges(path: str) -> Merges:
         raise ValueError(f"{path} is no plain byte-level merge list")
     byte_of, vocab = byte_characters(), model["vocab"]
     tokens = {i: bytes(byte_of[c] for c in token) for token, i in vocab.items()}
-    merged = {}
-    for rank, merge in enumerate(model["merges"]):
-        a, b = merge.split(" ") if isinstance(merge, str) else merge
-        merged[vocab[a], vocab[b]] = (rank, vocab[a + b])
-    return Merges(tokens | {token["id"]: token["content"].encode() for token in added}, merged,
+    pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    return Merges(tokens | {token["id"]: token["content"].encode() for token in added},
+                  [(vocab[a], vocab[b]) for a, b in pairs], [vocab[a + b] for a, b in pairs],
                   {token["content"]: token["id"] for token in added})
 
 
@@ -176,7 +202,7 @@ class Encoder:
         self.known = KnownWords(merges)
         self.added = {token: np.int32(i).tobytes() for token, i in merges.added.items()}
         names = sorted(self.added, key=len, reverse=True)
-        self.marks = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
+        self.marks = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
 
     def encode(self, text: str | None) -> bytes:
         """The text's tokens as 32-bit integers."""
@@ -186,15 +212,31 @@ class Encoder:
             if n % 2:
                 out.append(self.added[part])
             else:
-                out.extend(b"".join(map(self.known.__getitem__, WORDS.findall(piece))) for piece in pieces(part))
+                out.extend(b"".join(map(self.known.__getitem__, words(piece))) for piece in pieces(part))
         return b"".join(out)
 
 
-def decode(merges: Merges, ids: Iterable[int]) -> str:
-    """The text of tokens; bytes that are no character give U+FFFD, unknown ids nothing."""
-    reader = codecs.getincrementaldecoder("utf-8")("replace")
-    text = [reader.decode(b"".join([merges.tokens.get(i, b"") for i in some])) for some in batched(ids, TEXT_PIECE)]
-    return "".join(text) + reader.decode(b"", final=True)
+class Decoder:
+    """Turns tokens back into text; unknown tokens give nothing."""
+
+    def __init__(self, merges: Merges):
+        known = [merges.tokens.get(i, b"") for i in range(max(merges.tokens) + 2)]
+        self.lengths = np.array([len(token) for token in known])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(known), np.uint8)
+
+    def token_bytes(self, ids: np.ndarray) -> bytes:
+        ids = np.where((ids < 0) | (ids >= len(self.lengths)), len(self.lengths) - 1, ids)
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        from_start = np.repeat(self.starts[ids] - ends + lengths, lengths)
+        return self.bytes[from_start + np.arange(len(from_start))].tobytes()
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text, read block by block; bytes that are no character give U+FFFD."""
+        reader = codecs.getincrementaldecoder("utf-8")("replace")
+        blocks = [reader.decode(self.token_bytes(ids[at:at + TEXT_PIECE])) for at in range(0, len(ids), TEXT_PIECE)]
+        return "".join(blocks) + reader.decode(b"", final=True)
 
 
 def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,8 +265,11 @@ def decode_tokens(encoded: DataFrame, merges: Merges) -> DataFrame:
     encoded = encoded.select("id", "tokens")
 
     def decoded(batches):
+        decoder = Decoder(merges)
         for batch in in_slices(batches):
-            texts = [decode(merges, ids or ()) for ids in batch.column("tokens").to_pylist()]
+            tokens = batch.column("tokens")
+            ids, starts = tokens.values.to_numpy(zero_copy_only=False), tokens.offsets.to_numpy()
+            texts = [decoder.decode(ids[first:last]) for first, last in zip(starts, starts[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "tokens", "text"])
 
     return encoded.mapInArrow(decoded, f"id {encoded.schema['id'].dataType.simpleString()}, tokens array<int>, text string")

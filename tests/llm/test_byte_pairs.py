@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import unicodedata
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 MERGES = B.read_merges(PATH)
 LIBRARY = Tokenizer.from_file(PATH)
 ENCODER = B.Encoder(MERGES)
+DECODER = B.Decoder(MERGES)
 PARTS = [t.decode() for t in list(MERGES.tokens.values())[:5000] if t.isascii()]
 
 
@@ -33,14 +35,14 @@ def expected(text):
        .map("".join))
 def test_tokens_are_the_librarys(text):
     assert tokens(text) == expected(text)
-    assert B.decode(MERGES, tokens(text)) == text
+    assert DECODER.decode(np.array(tokens(text), int)) == text
 
 
 @pytest.mark.parametrize("text", ["", "a" * 9000, " " * 9000 + "b", "=-" * 4000, "\n\n \t x", "it's 'sun we'll 'r",
                                   "x<|endoftext|> y<|endoftext|><|endoftext|>", "Grüße, 世界 🙂 " * 900, "word " * 200_000])
 def test_long_words_and_marks(text):
     assert tokens(text) == expected(text)
-    assert B.decode(MERGES, tokens(text)) == text
+    assert DECODER.decode(np.array(tokens(text), int)) == text
 
 
 def test_later_bytes_change_no_token_before_the_lookahead():
@@ -61,7 +63,7 @@ def test_tokens_that_are_no_text_decode_as_the_library_does():
     draw = random.Random(6)
     for _ in range(500):
         ids = draw.choices(range(50257), k=20)
-        assert B.decode(MERGES, ids) == LIBRARY.decode(ids, skip_special_tokens=False)
+        assert DECODER.decode(np.array(ids)) == LIBRARY.decode(ids, skip_special_tokens=False)
 
 
 def test_other_tokenizers_are_refused():
@@ -81,5 +83,12 @@ def test_digests_of_a_table(spark, crowded, scratch):
     assert got == {n: (len(ids[n]), sha(",".join(map(str, ids[n]))), sha(texts[n] or "")) for n in texts}
 
 
+def test_letters_are_those_of_the_library():
+    for n in range(0x80, 0x11000):
+        if unicodedata.category(chr(n)) not in ("Cn", "Cs"):
+            text = f"a{chr(n)}1{chr(n)} {chr(n)}!{chr(n)}"
+            assert len(B.words(text)) == len(LIBRARY.pre_tokenizer.pre_tokenize_str(text)), hex(n)
+
+
 def test_no_documents(spark, documents):
     assert B.decode_tokens(B.encode_texts(documents([]), MERGES), MERGES).collect() == []
