@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarmeld.llm import benchmark_leaks, byte_pairs, credentials, exact_copies, personal_data, quality, repeated_passages, shingle_join, source_mixing, spans, url_templates, web_archive
+from solarmeld.llm import benchmark_leaks, byte_pairs, collocations, credentials, exact_copies, personal_data, quality, repeated_passages, shingle_join, source_mixing, spans, url_templates, web_archive
 from solarmeld.llm.store import table
 
 
@@ -106,3 +106,8 @@ def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None)
         F.col("id").alias("doc_id"), F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def word_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of two and three words that belong together most, for each language."""
+    return collocations.collocations(table(spark, root, "documents"))
