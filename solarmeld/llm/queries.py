@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarmeld.llm import benchmark_leaks, byte_pairs, collocations, credentials, exact_copies, personal_data, quality, repeated_passages, shingle_join, source_mixing, spans, url_templates, web_archive
+from solarmeld.llm import benchmark_leaks, byte_pairs, collocations, credentials, exact_copies, merkle_manifest, personal_data, quality, repeated_passages, shingle_join, source_mixing, spans, url_templates, web_archive
 from solarmeld.llm.store import table
 
 
@@ -111,3 +111,20 @@ def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None)
 def word_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The phrases of two and three words that belong together most, for each language."""
     return collocations.collocations(table(spark, root, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's place in a hash tree by language, and whether its text is still the listed one.
+
+    To show that changes are found, a third of the texts is lower-cased (A-Z)
+    before it is checked against the tree.
+    """
+    docs, text = table(spark, root, "documents"), F.col("text")
+    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lower).otherwise(text)
+    listed, seen = (merkle_manifest.leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), t) for t in (text, changed))
+    found = merkle_manifest.manifest(docs.select(
+        F.col("lang").alias("tree"), F.col("doc_id").alias("id"), listed.alias("leaf"), seen.alias("seen")))
+    folded = found.withColumn("folded_root", merkle_manifest.folded(F.col("seen"), F.col("steps")))
+    return folded.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("steps")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
