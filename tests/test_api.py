@@ -4,12 +4,15 @@ All responses and tokens here are invented for the test.
 """
 
 import json
+import os
 import sys
+import uuid
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from solarmeld.sources import api
+from solarmeld.sources import api, listings
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -65,7 +68,7 @@ def page(n, count, size=2):
 
 def test_station_listing_stops_on_short_page(spark, scratch):
     script = {key({"curPage": p, "size": 2}): [page(p, n)] for p, n in ((1, 2), (2, 2), (3, 1))}
-    landed = api.fetch_station_list(spark, "st", lambda: ScriptedTransport(script), f"{scratch}/land",
+    landed = listings.fetch_station_list(spark, "st", lambda: ScriptedTransport(script), f"{scratch}/land",
                                     delay_seconds=0, page_size=2)
     assert sorted(r.page for r in landed.collect()) == [1, 2, 3]
 
@@ -74,7 +77,7 @@ def test_a_listing_goes_on_after_an_expired_token(spark, scratch):
     from solarmeld.operators import listings as L
     script = {key({"curPage": 1, "size": 2}): [{"result_code": "30001"}, page(1, 2)],
               key({"curPage": 2, "size": 2}): [page(2, 1)]}
-    landed = api.fetch_station_list(spark, "st", lambda: ScriptedTransport(script), f"{scratch}/land",
+    landed = listings.fetch_station_list(spark, "st", lambda: ScriptedTransport(script), f"{scratch}/land",
                                     delay_seconds=0, page_size=2)
     summary = L.listing_summary(L.cut_pages(L.page_flags(landed), L.STATION_LISTING), L.STATION_LISTING).first()
     assert (summary.pages_accepted, summary.objects_accepted, summary.stop_reason) == (2, 3, "short_page")
@@ -98,3 +101,62 @@ def test_a_refused_login_fails_one_request_only(spark, scratch):
     work = spark.createDataFrame([("r", 1, json.dumps(p)) for p in payloads], "run_id string, ps_id long, payload string")
     landed = api.fetch_minute_data(spark, work, lambda: LockedTransport(script), f"{scratch}/land", delay_seconds=0)
     assert sorted((r.error is not None) for r in landed.collect()) == [False, True]
+
+
+class NumberedList:
+    """Lists ``count`` objects page by page and notes each call in a file of its own."""
+
+    def __init__(self, folder, count, told=True):
+        self.folder, self.count, self.told = folder, count, told
+
+    def login(self):
+        return "made-up-token"
+
+    def post(self, endpoint, payload, token):
+        with open(f"{self.folder}/{uuid.uuid4().hex}.call", "w") as file:
+            json.dump(payload, file)
+        first = (payload["curPage"] - 1) * payload["size"]
+        objects = [{"ps_key": f"{payload.get('ps_id')}-{i}"} for i in range(first, min(first + payload["size"], self.count))]
+        return 200, json.dumps({"result_code": "1", "result_data": {"pageList": objects} | ({"rowCount": self.count} if self.told else {})})
+
+
+def calls(folder):
+    return [json.load(open(f"{folder}/{name}")) for name in os.listdir(folder) if name.endswith(".call")]
+
+
+@pytest.mark.parametrize("told", [True, False])
+@pytest.mark.parametrize("count", [0, 3, 4, 41])
+def test_pages_are_read_once_in_ranges(spark, scratch, count, told):
+    listings.connect(spark, lambda: NumberedList(scratch, count, told))
+    pages = spark.read.format("station_list").options(run_id="r", page_size=4, delay_seconds=0, tasks=3).load()
+    landed = listings.land(pages, f"{scratch}/land")
+    asked = sorted(call["curPage"] for call in calls(scratch))
+    needed = max(1, -(-count // 4)) if told else count // 4 + 1
+    assert asked == list(range(1, needed + 1)) == sorted(r.page for r in landed.collect())
+    if told and count == 41:
+        assert pages.rdd.getNumPartitions() == 3
+
+
+def test_a_filter_on_stations_saves_calls(spark, scratch):
+    listings.connect(spark, lambda: NumberedList(scratch, 3))
+    devices = spark.read.format("device_list").options(run_id="r", ps_ids="1,2,3,4,5", delay_seconds=0, tasks=2).load()
+    found = devices.filter("ps_id IN (2, 4, 9) AND page = 1").select("ps_id").collect()
+    assert sorted(r.ps_id for r in found) == [2, 4] and sorted(call["ps_id"] for call in calls(scratch)) == ["2", "4"]
+    assert devices.filter("ps_id = 7").count() == 0 and len(calls(scratch)) == 2
+    with pytest.raises(Exception, match="name the stations"):
+        spark.read.format("device_list").load().collect()
+
+
+def test_a_failed_wave_keeps_those_before(spark, scratch):
+    class Breaks(NumberedList):
+        def post(self, endpoint, payload, token):
+            if payload["ps_key_list"] == ["2"]:
+                os._exit(1)
+            return 200, json.dumps({"result_code": "1", "result_data": {}})
+
+    due = "timestamp_seconds(900 * id)"
+    work = spark.range(4).selectExpr("'r' AS run_id", "id AS ps_id", f"{due} AS send_at",
+                                     """concat('{"ps_key_list":["', id, '"]}') AS payload""")
+    with pytest.raises(Exception):
+        api.fetch_in_waves(spark, work, lambda: Breaks(scratch, 1), f"{scratch}/land", delay_seconds=0)
+    assert sorted(r.ps_id for r in spark.read.parquet(f"{scratch}/land").collect()) == [0, 1]
