@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from solarmeld import schemas
 
@@ -24,12 +25,13 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.LANDED[name]).parquet(table_path(root, name))
 
 
-def landed_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landed_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
+                  schema: StructType | None = None) -> DataFrame:
     """A landed table as a stream, whether it is one file or a folder of files.
 
     A ``root`` without ``<name>.parquet`` is itself the folder of files.
     """
-    reader = spark.readStream.schema(schemas.LANDED[name])
+    reader = spark.readStream.schema(schema or schemas.LANDED[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
