@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
+# An object is known by its brace, after JSON's white space.
+OBJECT_START = r"\A[ \t\n\r]*\{"
 # Follows the body in the array that it is parsed in.
 END_OF_BODY = "end of body"
 
@@ -29,7 +31,7 @@ def parse_object(text: Column) -> Column:
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_BODY}"]')))
     whole = F.filter(F.array(parsed), lambda v: as_text(v, "$[1]") == END_OF_BODY)
     bodies = F.transform(whole, lambda v: F.try_variant_get(v, "$[0]", "variant"))
-    return F.get(F.filter(bodies, lambda v: F.schema_of_variant(v).startswith("OBJECT")), F.lit(0))
+    return F.when(text.rlike(OBJECT_START), F.get(bodies, F.lit(0)))
 
 
 def as_text(v: Column, path: str = "$") -> Column:

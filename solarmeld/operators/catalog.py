@@ -12,45 +12,63 @@ from pyspark.sql import functions as F
 
 MAX_POINTS_PER_REQUEST = 50
 UNSIGNED = r"\A[0-9]+\z"
-# Ranges beyond this are no point lists; such a spec is passed on as it is.
-LONGEST_RANGE = 1_000_000
-
-
-def expand_spec(spec: Column) -> Column:
-    """Point ids of one spec.
-
-    A spec without a hyphen is itself.  Otherwise its first character is a
-    prefix and the rest, split at hyphens, must be exactly two unsigned
-    integers (the second may repeat the prefix): ``p18-p29`` and ``p18-29``
-    give p18..p29, a reversed range gives nothing, anything else (``pa-b``,
-    ``p5100-5-7``, numbers of more than 38 digits) is passed through unchanged.
+# Positions within a range are 32-bit numbers; a longer range is passed on as it is.
+LONGEST_RANGE = (1 << 31) - 1
+# Ids of a range that one row is expanded into at a time.
+BLOCK = 100_000
+# A list of more ids than this does not fit into a row.
+LONGEST_LIST = 50_000_000
+
+
+def spec_range(spec: Column) -> Column:
+    """The range that a spec stands for, as (prefix, lo, steps); NULL for a spec that is an id itself.
+
+    A range has a hyphen.  Its first character is a prefix and the rest, split
+    at hyphens, must be exactly two unsigned integers (the second may repeat the
+    prefix): ``p18-p29`` and ``p18-29`` give p18..p29, and a reversed range has
+    negative steps.  Anything else (``pa-b``, ``p5100-5-7``, numbers of more than
+    38 digits) is no range.
     """
     prefix = F.substring(spec, 1, 1)
-    parts = F.split(F.substring(spec, 2, 1 << 20), "-")
-    lo_text = parts.getItem(0)
-    hi_raw = parts.getItem(1)
-    hi_text = F.when(F.startswith(hi_raw, prefix), F.substring(hi_raw, 2, 1 << 20)).otherwise(hi_raw)
-    numeric = (F.size(parts) == 2) & lo_text.rlike(UNSIGNED) & hi_text.rlike(UNSIGNED)
+    parts = F.split(F.substr(spec, F.lit(2)), "-")
+    lo_text, hi_raw = F.get(parts, F.lit(0)), F.get(parts, F.lit(1))
+    hi_text = F.when(F.startswith(hi_raw, prefix), F.substr(hi_raw, F.lit(2))).otherwise(hi_raw)
     lo = lo_text.try_cast("decimal(38,0)")
     steps = hi_text.try_cast("decimal(38,0)") - lo
-    ids = F.transform(F.sequence(F.lit(0), F.when(steps.between(0, LONGEST_RANGE), steps.cast("int"))),
-                      lambda n: F.concat(prefix, (lo + n).cast("decimal(38,0)").cast("string")))
-    return (F.when(~spec.contains("-"), F.array(spec))
-            .when(numeric & steps.between(0, LONGEST_RANGE), ids)
-            .when(numeric & (steps < 0), F.array().cast("array<string>"))
-            .otherwise(F.array(spec)))
+    numeric = (F.size(parts) == 2) & lo_text.rlike(UNSIGNED) & hi_text.rlike(UNSIGNED) & (steps <= LONGEST_RANGE)
+    return F.when(numeric, F.struct(prefix.alias("prefix"), lo.alias("lo"), F.greatest(steps, F.lit(-1)).cast("long").alias("steps")))
+
+
+def range_id(span: Column, n: Column) -> Column:
+    return F.concat(span["prefix"], (span["lo"] + n).cast("decimal(38,0)").cast("string"))
+
+
+def numbers(first: Column, last: Column) -> Column:
+    """All numbers from first to last; none if last is smaller."""
+    return F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+
+def expand_spec(spec: Column) -> Column:
+    """Point ids of one spec as a list."""
+    span = spec_range(spec)
+    ids = F.transform(numbers(F.lit(0).cast("long"), span["steps"]), lambda n: range_id(span, n))
+    return F.when(span["steps"] < LONGEST_LIST, ids).otherwise(F.array(spec))
 
 
 def expand_point_ranges(catalog: DataFrame) -> DataFrame:
     """One row per yielded point id: device_class, spec_pos, point_pos, point_id.
 
     Positions count from 0: ``spec_pos`` within the class's specs,
-    ``point_pos`` within what that spec yields.
+    ``point_pos`` within what that spec yields.  Long ranges become rows block
+    by block, so they need no long list.
     """
     specs = catalog.select("device_class", F.posexplode("point_specs").alias("spec_pos", "spec"))
-    return specs.select(
-        "device_class", "spec_pos",
-        F.posexplode(expand_spec(F.col("spec"))).alias("point_pos", "point_id"))
+    spans = specs.withColumn("span", spec_range(F.col("spec")))
+    steps, zero = F.coalesce(F.col("span.steps"), F.lit(0)), F.lit(0).cast("long")
+    blocks = spans.select("*", F.explode(F.transform(numbers(zero, F.floor(steps / BLOCK)), lambda n: n * BLOCK)).alias("first"))
+    points = blocks.select("*", F.explode(numbers(F.col("first"), F.least(F.col("first") + BLOCK - 1, steps))).alias("n"))
+    return points.select("device_class", "spec_pos", F.col("n").cast("int").alias("point_pos"),
+                         F.coalesce(range_id(F.col("span"), F.col("n")), F.col("spec")).alias("point_id"))
 
 
 def catalog_points(catalog: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from solarmeld.functions import jsonfields as J
 from solarmeld.operators import listings as L
 from solarmeld.operators.readings import latest_per_key
 from solarmeld.operators.runs import SYNC_DEVICES
@@ -166,14 +167,13 @@ def device_listing_targets(spark: SparkSession, root: str) -> DataFrame:
     single = syncs.filter(F.lower("_target") != "all").select("run_id", F.col("_target").alias("ps_id"))
     all_runs = syncs.filter(F.lower("_target") == "all").select(
         F.col("run_id").alias("_run"), F.col("started_at").alias("_started"))
-    station_pages = landed.station_pages(spark, root)
-    objs = L.project_stations(station_objects(station_pages)).filter(F.col("ps_id").isNotNull())
-    # Stations known to each 'all' run: objects of pages fetched before it started.
-    # One row per station (its first accepted sighting), matched to the
-    # few 'all' syncs that started after it.
-    first_seen = objs.groupBy("ps_id").agg(F.min("fetched_at").alias("_seen"))
-    known = (first_seen.join(all_runs, first_seen["_seen"] < all_runs["_started"])
-             .select(F.col("_run").alias("run_id"), "ps_id"))
+    # Each 'all' sync walks the listings by itself, over the pages that had come before it started.
+    flags = L.page_flags(landed.station_pages(spark, root))
+    before = flags.drop("objects").join(all_runs, flags["fetched_at"] < all_runs["_started"])
+    accepted = L.cut_pages(before, ["_run", *L.STATION_LISTING]).filter("accepted").select("_run", "response_id")
+    listed = flags.select("response_id", F.explode("objects").alias("obj")).select(
+        "response_id", J.text_field(F.col("obj"), "ps_id").alias("ps_id")).filter(F.col("ps_id").isNotNull()).distinct()
+    known = accepted.join(listed, "response_id").select(F.col("_run").alias("run_id"), "ps_id").distinct()
     targets = single.unionByName(known)
     pages = landed.device_pages(spark, root).groupBy("run_id", F.col("ps_id").cast("string").alias("ps_id")).agg(
         F.count(F.lit(1)).cast("int").alias("pages"))

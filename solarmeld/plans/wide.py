@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from solarmeld.plans import readings as PR
 from solarmeld.plans.tables import merge_into_database
+from solarmeld.session import new_work_dir
 
 
 def widen(readings: DataFrame) -> DataFrame:
@@ -28,8 +29,13 @@ def widen(readings: DataFrame) -> DataFrame:
 
 
 def readings_wide(spark: SparkSession, root: str) -> DataFrame:
-    """Wide view of the ingested readings table."""
-    return widen(PR.ingested_readings(spark, root))
+    """Wide view of the ingested readings table.
+
+    The long rows are written once, as the point ids are read before the rest.
+    """
+    rows, path = PR.ingested_readings(spark, root).select("device_ps_key", "timestamp", "point_id", "value"), new_work_dir(spark, "long-readings")
+    rows.write.mode("overwrite").parquet(path)
+    return widen(spark.read.schema(rows.schema).parquet(path))
 
 
 def upsert_readings_database(spark: SparkSession, root: str, url: str | None = None,

@@ -106,3 +106,12 @@ def test_chunks_without_group_lists_match(spark):
     direct = sorted(tuple(r) for r in D.chunk_selected_keys(kept, 7).collect())
     via_groups = sorted(tuple(r) for r in D.chunk_device_keys(D.group_devices(kept), 7).collect())
     assert direct == via_groups and len(direct) > 4
+
+
+def test_long_ranges_are_expanded(spark):
+    catalog = spark.createDataFrame([("c", 1, None, 1, ["p1-1000002", "p7-p9", "p3-1", "pa-b", "x"])], schemas.POINT_CATALOG)
+    ids = C.expand_point_ranges(catalog)
+    assert ids.filter("spec_pos = 0").agg(F.count("*"), F.max("point_pos")).first()[:] == (1_000_002, 1_000_001)
+    assert ids.filter("point_id = 'p1000002'").first().point_pos == 1_000_001
+    assert [r.point_id for r in ids.filter("spec_pos > 0").orderBy("spec_pos", "point_pos").collect()] == ["p7", "p8", "p9", "pa-b", "x"]
+    assert C.catalog_points(catalog).first().n_points == 1_000_007

@@ -93,3 +93,16 @@ def test_sync_job_is_idempotent_and_quarantines(spark, data_dir, scratch):
     assert spark.read.parquet(f"{scratch}/devices_listings").count() > 0
     stations = sorted(sync.refresh_stations(spark, root, scratch).collect())
     assert stations == sorted(PL.refresh_stations_table(spark, root).collect())
+
+
+def test_later_pages_do_not_change_what_a_sync_had_to_list(spark, scratch):
+    from solarmeld.plans import listings as PL
+    day = dt.timedelta(days=1)
+    pages = [page("s1", 1, 2, 2, rid=1), page("s1", 1, 0, None, failed=True, rid=2, fetched=T0 + 5 * day),
+             page("s2", 1, 1, 1, [{"ps_id": 77}], rid=3, fetched=T0 + 5 * day)]
+    runs = [(f"d{n}", "acc", "sync_devices", T0 + n * day, None, None, None, None, target) for n, target in ((1, " ALL"), (9, "all"), (3, "5"))]
+    device = [(1, "d1", 1000, 1, 50, T0 + day, 1, None, "made-up error")]
+    for name, rows in (("station_pages", pages), ("harvest_runs", runs), ("device_pages", device)):
+        spark.createDataFrame(rows, schemas.LANDED[name]).write.parquet(f"{scratch}/{name}.parquet")
+    got = {(r.run_id, r.ps_id): (r.listed, r.pages) for r in PL.device_listing_targets(spark, scratch).collect()}
+    assert got == {("d1", "1000"): (True, 1), ("d1", "1001"): (False, 0), ("d9", "77"): (False, 0), ("d3", "5"): (False, 0)}
