@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Matches whose spans are gathered before they join the others.
+BLOCK = 200
 SPANS = "array<struct<kind:string,start:int,end:int,found:string>>"
 
 
@@ -21,20 +23,33 @@ def no_spans() -> Column:
 
 
 def find_spans(text: Column, kind: str, pattern: str) -> Column:
-    """All matches of a pattern as spans; none for null."""
+    """All matches of a pattern as spans; none for null.
+
+    Positions are added up from match to match.  Adding to a list copies it, so
+    spans are gathered in blocks, which become one list at the end.
+    """
     gaps = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.filter(F.zip_with(gaps, found, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit"))),
                      lambda step: step["hit"].isNotNull())
 
+    def block(at: Column, spans: Column) -> Column:
+        return F.struct(at.alias("at"), spans.alias("spans"))
+
     def add(done: Column, step: Column) -> Column:
         start = done["at"] + step["gap"]
         end = start + F.length(step["hit"])
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["hit"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return block(end, F.concat(done["spans"], F.array(span)))
+
+    def in_blocks(steps: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(steps) + 1, F.lit(BLOCK))
+        blocks = F.aggregate(starts, F.array(block(F.lit(0), no_spans())), lambda done, first: F.concat(done, F.array(
+            F.aggregate(F.slice(steps, first, BLOCK), block(F.element_at(done, -1)["at"], no_spans()), add))))
+        return F.flatten(F.transform(blocks, lambda b: b["spans"]))
 
-    first = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
-    return F.coalesce(F.aggregate(steps, first, add, lambda done: done["spans"]), no_spans())
+    # As the element of a list the matches are worked out once, not for each block.
+    return F.coalesce(F.get(F.transform(F.array(steps), in_blocks), F.lit(0)), no_spans())
 
 
 def apart_from(spans: Column, others: Column) -> Column:
