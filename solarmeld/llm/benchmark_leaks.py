@@ -12,7 +12,8 @@ if the pivots' greatest weights do not suffice for a block, none of its items
 is scored.  These bounds never dismiss an item that could be retrieved.
 
 Retrieved items are verified: the runs of five words of the item's question
-(its first two thirds) or answer (the rest) must occur in the passage.
+(its first two thirds) or answer (the rest) must occur in the passage.  An item
+whose question would be shorter than such a run is a question as a whole.
 """
 
 from __future__ import annotations
@@ -100,7 +101,7 @@ class ItemIndex:
         self.block_gap = np.full(self.n_blocks, np.inf)
         np.minimum.at(self.block_gap, block, self.needed - self.rest)
         self.is_pivot = np.diff(self.by_item.starts) > 0
-        cut = [max(1, len(t) * 2 // 3) for t in texts]
+        cut = [len(t) * 2 // 3 if len(t) * 2 // 3 >= RUN else len(t) for t in texts]
         self.questions = [np.unique(shingles(t[:c], RUN)) for t, c in zip(texts, cut)]
         self.answers = [np.unique(shingles(t[c:], RUN)) if len(t) - c >= RUN else None for t, c in zip(texts, cut)]
 
@@ -145,11 +146,11 @@ class ItemIndex:
 
 
 def build_indexes(items: Iterable[tuple[int, str]]) -> Iterator[list[ItemIndex]]:
-    """Indexes by item length, in parts of at most ``INDEX_WORDS`` words; items without words are left out."""
+    """Indexes by item length, in parts of at most ``INDEX_WORDS`` words; items shorter than a run are left out."""
     classes, size = defaultdict(lambda: ([], [])), 0
     for item, text in items:
         words = next(text_words(pa.array([text], pa.string())))
-        if len(words):
+        if len(words) >= RUN:
             ids, texts = classes[max(3, (len(words).bit_length() + 1) // 2)]
             ids.append(item)
             texts.append(words)
@@ -191,8 +192,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row for each document and test item that it holds, with the best scores.
 
-    Letter case does not matter.  Null and empty texts hold nothing and are never held; rows that repeat an
-    id count as one document.
+    Letter case does not matter.  Null and empty texts hold nothing.  Items of fewer than ``RUN`` words
+    are never held, as such phrases occur in any text.  Rows that repeat an id count as one document.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.lower(text_col).alias("text"))
     kind = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"

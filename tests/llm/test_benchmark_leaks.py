@@ -44,3 +44,12 @@ def test_rows_keep_their_columns(spark, crowded):
     assert {r.doc_id for r in kept.collect()} == {2, None}
     assert drop_leaking(docs, items.limit(0)).count() == 3
     assert find_leaks(docs.limit(0), items).count() == 0
+
+
+def test_short_items(spark, documents):
+    rng = random.Random(5)
+    items = [(n, " ".join(f"item{n}x{j}" for j in range(n))) for n in range(1, 12)]
+    rows = [(n, f"{prose(rng, 80)} {text} {prose(rng, 80)}") for n, text in items]
+    apart = [(100 + n, " so ".join(text.split())) for n, text in items]
+    found = find_leaks(documents(rows + apart), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(n, n) for n in range(5, 12)]
