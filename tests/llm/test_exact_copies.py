@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from solarmeld.llm import exact_copies
 from solarmeld.llm.exact_copies import drop_copies, text_copies
 
 ROWS = ([(i, "same text") for i in range(40)] + [(100, None), (101, ""), (102, "Same text"), (103, "x" * 300_000)]
@@ -32,3 +33,18 @@ def test_one_row_of_each_text_stays_with_its_columns(crowded):
 def test_empty_table(documents):
     assert text_copies(documents([])).count() == 0
     assert drop_copies(documents([])).count() == 0
+
+
+def test_many_small_runs_are_merged_in_several_rounds(documents, monkeypatch):
+    monkeypatch.setattr(exact_copies, "RUN_ROWS", 2)
+    rows = [(i, f"text {i * i % 97}" if i % 3 else "a common text") for i in range(900)]
+    groups = defaultdict(list)
+    for doc, text in rows:
+        groups[text].append(doc)
+    expected = {(doc, min(groups[text]), len(groups[text])) for doc, text in rows}
+    assert {(r.id, r.keep_id, r.group_size) for r in text_copies(documents(rows)).collect()} == expected
+
+
+def test_merged_runs_are_sorted_and_hold_each_text_once():
+    runs = [[(b"a", 1, 5, 1), (b"c", 1, None, 2)], [(b"a", 1, 3, 4), (b"a", 2, 9, 1)], [], [(b"c", 1, None, 1)]]
+    assert list(exact_copies.merged(runs, min)) == [(b"a", 1, 3, 5), (b"a", 2, 9, 1), (b"c", 1, None, 3)]
