@@ -78,7 +78,7 @@ def encode_record(page_id: int | None, url: str | None, payload: bytes, digest:
         f"Content-Length: {len(block)}",
     ]
     if url is not None:
-        head.append(f"WARC-Target-URI: {quote(url, safe=''.join(map(chr, range(33, 127))).replace('%', ''))}")
+        head.append(f"WARC-Target-URI: {quote(url, safe=''.join(map(chr, range(33, 127))))}")
     if refers_to is not None:
         head += [f"WARC-Refers-To: <urn:page:{refers_to}>",
                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]

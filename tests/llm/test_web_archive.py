@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from solarmeld.llm import web_archive
-from solarmeld.llm.web_archive import archive_folder, capture_key, look_up, read_records, write_archive
+from solarmeld.llm.web_archive import archive_folder, capture_key, decode_record, encode_record, look_up, read_records, write_archive
 
 PAGES = ([(i, f"http://www.example{i % 5}.org/p/{i}?q=é\n", f"<p>página {i % 40}</p>" * 9) for i in range(200)]
          + [(300, None, None), (301, "no address", ""), (302, "http://a.b/", "short"), (303, "http://a.b/", "short"),
@@ -43,3 +43,8 @@ def test_empty_table(spark, pages):
     archive = write_archive(pages.limit(0), archive_folder(spark))
     keys = pages.select(capture_key(F.col("url"), F.col("page_id")).alias("capture"))
     assert read_records(archive, look_up(archive, keys)).count() == 0
+
+
+def test_encoded_urls_stay_as_they_are():
+    for url, written in (("http://a.example/x%20y?q=1&r#f", "http://a.example/x%20y?q=1&r#f"), ("http://a.example/é z", "http://a.example/%C3%A9%20z")):
+        assert decode_record(encode_record(1, url, b"text", "", None))["url"] == written
