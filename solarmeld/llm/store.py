@@ -58,3 +58,18 @@ def spread_join(left: DataFrame, right: DataFrame, keys: list[str], spread_by: s
     part = F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")
     right = right.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     return left.withColumn("_part", part).join(right, [*keys, "_part"], how).drop("_part")
+
+
+def hot_join(left: DataFrame, right: DataFrame, keys: list[str], rows: str, spread_by: str, parts: int = 16) -> DataFrame:
+    """Inner join with a right side that knows how many ``rows`` of the left each of its keys has.
+
+    Only keys with a thousandth of all rows or more are dealt over several
+    tasks and repeated on the right.  There are a thousand of them at most, so
+    every task can hold their list.
+    """
+    total = right.agg(F.sum(rows).alias("_total"))
+    hot = right.join(F.broadcast(total), F.col(rows) * 1000 >= F.col("_total")).select(*keys, F.lit(parts).alias("_parts"))
+    dealt = lambda side: side.join(F.broadcast(hot), keys, "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+    left = dealt(left).withColumn("_part", F.pmod(F.xxhash64(spread_by), F.col("_parts")).cast("int")).drop("_parts")
+    right = dealt(right.drop(rows)).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
+    return left.join(right, [*keys, "_part"]).drop("_part")

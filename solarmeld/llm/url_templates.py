@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solarmeld.llm.store import spread_join, written
+from solarmeld.llm.store import hot_join, spread_join, written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LOCATION = r"(?s)\A.*?://([^/?#]*)([^?#]*)"
@@ -102,16 +102,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str =
     """Verdict per row: id, host, path, rule (null if none fits), template, share, verdict.
 
     A null URL, or one without ``://``, has an empty host and path, and is
-    judged like any other.
+    judged like any other.  Rows that repeat an id are judged each on its own.
     """
     urls = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"),
                         path_of(F.col(url_col)).alias("path"))
     urls = urls.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)).select(
         "id", "host", "path", "fit.*", path_shape(F.col("path")).alias("shape"))
     shapes = generalised(urls.groupBy("host", "shape").agg(
-        F.count("verdict").alias("labelled"), F.count_if(F.col("verdict") == "block").alias("blocked")))
-    shares = spread_join(shapes, blocked_shares(shapes), ["host", "template"], "shape")
-    judged = spread_join(urls, shares.select("host", "shape", "template", "share"), ["host", "shape"], "id")
+        F.count("*").alias("urls"), F.count("verdict").alias("labelled"), F.count_if(F.col("verdict") == "block").alias("blocked")))
+    shares = written(spread_join(shapes, blocked_shares(shapes), ["host", "template"], "shape").select(
+        "host", "shape", "urls", "template", "share"), "path-shares")
+    judged = hot_join(urls, shares, ["host", "shape"], "urls", "id")
     learnt = F.when(F.col("share") >= REJECT_SHARE, "block").otherwise("allow")
     return judged.select("id", "host", "path", "rule", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"),
                          "share", F.coalesce("verdict", learnt).alias("verdict"))

@@ -1,3 +1,6 @@
+from collections import Counter
+
+from solarmeld.llm.store import hot_join
 from solarmeld.llm.url_templates import judge_urls
 
 RULES = [("org/", "allow"), ("news.org/tag/", "block"), ("shop.com/item/", "block"), ("shop.com/help/", "allow")]
@@ -37,3 +40,11 @@ def test_places_with_many_values_become_wildcards(spark):
 
 def test_empty_table(spark):
     assert verdicts(spark, []) == {}
+
+
+def test_keys_of_any_weight_keep_all_rows(spark):
+    keys = ["hot"] * 3000 + ["warm"] * 40 + [f"cold{i}" for i in range(1500)]
+    left = spark.createDataFrame(list(enumerate(keys)), "id long, key string")
+    right = spark.createDataFrame([(k, n, len(k)) for k, n in Counter(keys).items()], "key string, n long, length int")
+    found = hot_join(left, right, ["key"], "n", "id").collect()
+    assert sorted((r.id, r.key, r.length) for r in found) == [(i, k, len(k)) for i, k in enumerate(keys)]
