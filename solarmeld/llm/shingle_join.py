@@ -2,9 +2,14 @@
 
 Documents with the same set first become one.  Similar sets share
 some of their keys with near certainty, so every possible link lies among the
-holders of one key.  These meet in the tile of the smallest id among them.  A
-tile too large for one task is cut by set size into bands and blocks, and every
-two blocks whose sizes allow a link share a tile.
+holders of one key.  These form a hub, named by the smallest id among them.
+
+A hub is cut by set size into bands, so wide that similar sets lie in the same
+band or the next, and two neighbouring bands meet in a tile.  A band too large
+for one task is cut into blocks.  Those do not all meet: each first meets some
+representatives of its own and the neighbouring bands.  That connects most of
+a large group of near copies, and afterwards only documents that are not
+connected yet meet the other blocks.
 
 In a tile each set has a bitmap: one bit for each hash value, flipped by every
 n-gram that falls on it.  Two sets differ in at least as many n-grams as their
@@ -21,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarmeld.llm.components import components
@@ -31,9 +36,11 @@ from solarmeld.llm.wordhash import mix, shingles, text_words
 # Chance that two sets just at the threshold share no key.
 MISSED = 1e-9
 BITMAP_BITS = 2048
-# N-grams that one block of a tile may hold; each document counts BASE_WEIGHT more.
-BLOCK_WEIGHT = 4_000_000
+# N-grams that one block of a band may hold; each document counts BASE_WEIGHT more.
+BLOCK_WEIGHT = 1_000_000
 BASE_WEIGHT = 1_000
+# Documents of a band that every block of a large band next to it, or its own, meets first.
+REPRESENTATIVES = 8
 
 
 def key_plan(similarity: float) -> tuple[int, int]:
@@ -75,25 +82,65 @@ def describe_sets(docs: DataFrame, id_col: str, text_col: str, n: int, similarit
         describe, "id long, size long, digest binary, keys array<long>")
 
 
-def tiles(members: DataFrame, similarity: float) -> DataFrame:
-    """(id, tiles) for members (id, size, hub): the tiles that each must be in."""
-    weight = F.sum(F.col("size") + BASE_WEIGHT)
-    # Sizes of linked sets differ by the similarity at most: the same band or the next.
-    band = F.floor(F.log("size") / -math.log(similarity)).cast("int")
-    heavy = written(members.groupBy("hub").agg(weight.alias("weight")).filter(F.col("weight") > BLOCK_WEIGHT), "heavy-hubs")
-    light = members.join(heavy, "hub", "left_anti").select("id", F.xxhash64("hub").alias("tile"))
-    large = members.join(heavy, "hub").select("id", "size", "hub", band.alias("band"))
-    blocks = large.groupBy("hub", "band").agg(F.ceil(weight / BLOCK_WEIGHT).cast("int").alias("blocks"))
-    name = lambda block: F.col("band").cast("long") * (1 << 32) + block
-    own = large.join(blocks, ["hub", "band"]).select(
-        "id", "hub", name(F.pmod(F.xxhash64("id"), "blocks")).alias("own"),
-        F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
-    pairs = own.join(blocks, ["hub", "band"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    other = name(F.col("block"))
-    split = pairs.select("id", F.xxhash64("hub", F.least("own", other), F.greatest("own", other)).alias("tile"))
-    # Without a heavy hub the second part is empty, and is left out of the plan.
-    every = light if heavy.isEmpty() else light.unionByName(split)
-    return every.groupBy("id").agg(F.collect_set("tile").alias("tiles"))
+def size_band(size: Column, similarity: float) -> Column:
+    """Number of a set's band; a little wider than the similarity asks for, so that rounding loses no pair."""
+    return F.floor(F.log(size) / (-math.log(similarity) * 1.0001)).cast("int")
+
+
+def block_count() -> Column:
+    return F.least(F.ceil(F.sum(F.col("size") + BASE_WEIGHT) / BLOCK_WEIGHT), F.count("*")).cast("int")
+
+
+def size_bands(members: DataFrame) -> DataFrame:
+    """Per hub and band: its documents and blocks, and the blocks of the bands ``below`` and ``above``."""
+    bands = members.groupBy("hub", "band").agg(F.count("*").alias("docs"), block_count().alias("blocks"))
+    line = Window.partitionBy("hub").orderBy("band")
+    beside = lambda step: F.coalesce(F.max("blocks").over(line.rangeBetween(step, step)), F.lit(0))
+    return bands.select("*", beside(-1).alias("below"), beside(1).alias("above"))
+
+
+def first_tiles(members: DataFrame, bands: DataFrame) -> DataFrame:
+    """(id, tile): neighbouring bands of one block each meet, as does every block of a larger band by itself."""
+    tile = lambda low, high, block=F.lit(0): F.xxhash64("hub", low, high, block)
+    band, single = F.col("band"), F.col("blocks") == 1
+    pairs = F.array_compact(F.array(F.when(single & (F.col("below") == 1), tile(band - 1, band)),
+                                    F.when(single & (F.col("above") == 1), tile(band, band + 1))))
+    alone = F.array(tile(band, band, F.pmod(F.xxhash64("id"), "blocks").cast("int")))
+    return members.join(bands, ["hub", "band"]).filter("docs > 1 OR below = 1 OR above = 1").select(
+        "id", F.explode(F.when(F.size(pairs) > 0, pairs).otherwise(alone)).alias("tile"))
+
+
+def representative_tiles(near: DataFrame, bands: DataFrame) -> DataFrame:
+    """(id, tile): some documents of each band, for every block of the large bands at most one band away."""
+    chosen = near.groupBy("hub", "band", F.pmod(F.xxhash64("id"), F.lit(REPRESENTATIVES))).agg(F.min("id").alias("id"))
+    sent = chosen.select("id", "hub", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
+    blocks = bands.filter("blocks > 1").select("hub", "band", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    return sent.join(blocks, ["hub", "band"]).select("id", F.xxhash64("hub", "band", "band", "block").alias("tile"))
+
+
+def remaining_tiles(near: DataFrame, roots: DataFrame) -> DataFrame:
+    """(id, tile) for pairs in and next to large bands that are not connected so far.
+
+    Each band falls into its largest connected part and the rest.  Parts meet
+    unless both are connected with each other, or their bands have met whole.
+    """
+    placed = near.join(roots.select(F.col("node").alias("id"), "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    largest = placed.groupBy("hub", "band", "root").agg(F.count("*").alias("n")).groupBy("hub", "band").agg(
+        F.max_by("root", F.struct("n", "root")).alias("main"))
+    placed = written(placed.join(largest, ["hub", "band"]).withColumn("settled", (F.col("root") == F.col("main")).cast("int")), "ngram-parts")
+    parts = placed.groupBy("hub", "band", "settled").agg(
+        F.min("main").alias("main"), F.min("blocks").alias("blocks"), block_count().alias("count"))
+    others = parts.select("hub", *[F.col(c).alias(f"other_{c}") for c in ("band", "settled", "main", "blocks", "count")])
+    facing = (parts.withColumn("other_band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
+              .join(others, ["hub", "other_band"])
+              .filter("greatest(blocks, other_blocks) > 1 AND NOT (settled = 1 AND other_settled = 1 AND main = other_main)")
+              .select("hub", "band", "settled", "count", "other_band", "other_settled",
+                      F.explode(F.sequence(F.lit(0), F.col("other_count") - 1)).alias("other_block")))
+    name = lambda band, settled, block: F.struct(F.col(band).alias("band"), F.col(settled).alias("settled"), block.alias("block"))
+    own = name("band", "settled", F.pmod(F.xxhash64("id"), "count").cast("int"))
+    other = name("other_band", "other_settled", F.col("other_block"))
+    return placed.select("id", "hub", "band", "settled").join(facing, ["hub", "band", "settled"]).select(
+        "id", F.xxhash64("hub", F.least(own, other), F.greatest(own, other)).alias("tile"))
 
 
 def bitmap(grams: np.ndarray) -> np.ndarray:
@@ -153,6 +200,13 @@ def _link_tiles(n: int, percent: int):
     return link
 
 
+def tile_links(texts: DataFrame, tiles: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (a, b) between documents that share a tile."""
+    met = texts.join(shuffled(tiles.groupBy("id").agg(F.collect_set("tile").alias("tiles"))), "id")
+    return (met.select(F.explode("tiles").alias("tile"), "id", "text").repartition("tile").sortWithinPartitions("tile")
+            .mapInArrow(_link_tiles(n, percent), "a long, b long"))
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """One row per document: id, size of its set, and ``component_id``.
@@ -167,12 +221,17 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
         F.min("id").alias("first_id"), F.min_by("size", "id").alias("size"), F.min_by("keys", "id").alias("keys")), "ngram-distinct")
     keys = first.select(F.col("first_id").alias("id"), "size", F.explode("keys").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    members = written(keys.join(hubs, "key").select("id", "size", "hub").distinct(), "ngram-hubs")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(
-        shuffled(tiles(members, similarity)), "id")
-    links = (texts.select(F.explode("tiles").alias("tile"), "id", "text").repartition("tile").sortWithinPartitions("tile")
-             .mapInArrow(_link_tiles(n, percent), "a long, b long"))
-    roots = components(links).select(F.col("node").alias("first_id"), "root")
+    members = written(keys.join(hubs, "key").select("id", "size", "hub", size_band(F.col("size"), similarity).alias("band"))
+                      .distinct(), "ngram-hubs")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    bands = written(size_bands(members), "ngram-bands")
+    near = written(members.join(bands.filter("greatest(blocks, below, above) > 1").select("hub", "band", "blocks"), ["hub", "band"]),
+                   "ngram-large")
+    roots = components(tile_links(texts, first_tiles(members, bands).unionByName(representative_tiles(near, bands)), n, percent))
+    if not near.isEmpty():
+        more = tile_links(texts, remaining_tiles(near, roots), n, percent)
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    roots = roots.select(F.col("node").alias("first_id"), "root")
     found = first.select("digest", "first_id").join(roots, "first_id", "left").select(
         "digest", F.coalesce("root", "first_id").alias("component_id"))
     return sets.join(found, "digest", "left").select(

@@ -50,6 +50,20 @@ def test_links_match_comparing_all_pairs(documents, monkeypatch, n, percent, blo
     assert {r.id: (r.size, r.component_id) for r in found} == expected(rows, n, percent)
 
 
+def test_large_groups_meet_through_representatives(documents, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_WEIGHT", 12_000)
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for doc in range(160):
+        words = base[:rng.choice((118, 119, 120))]
+        for place in rng.sample(range(len(words)), rng.choice((0, 1, 1, 2, 3, 5, 8))):
+            words[place] = f"x{rng.randint(0, 3)}"
+        rows.append((doc, " ".join(words)))
+    found = similar_documents(documents(rows), 3, 90).collect()
+    assert {r.id: (r.size, r.component_id) for r in found} == expected(rows, 3, 90)
+
+
 def test_one_of_each_group_stays(crowded):
     docs = crowded([(1, "a b c d e f"), (2, "A b c d e f"), (3, "other words"), (4, None), (5, None)])
     kept = drop_similar(docs)
