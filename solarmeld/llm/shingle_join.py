@@ -200,9 +200,13 @@ def _link_tiles(n: int, percent: int):
     return link
 
 
-def tile_links(texts: DataFrame, tiles: DataFrame, n: int, percent: int) -> DataFrame:
+def in_tiles(texts: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The texts that are in any tile: id, text, tiles."""
+    return texts.join(shuffled(tiles.groupBy("id").agg(F.collect_set("tile").alias("tiles"))), "id")
+
+
+def tile_links(met: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (a, b) between documents that share a tile."""
-    met = texts.join(shuffled(tiles.groupBy("id").agg(F.collect_set("tile").alias("tiles"))), "id")
     return (met.select(F.explode("tiles").alias("tile"), "id", "text").repartition("tile").sortWithinPartitions("tile")
             .mapInArrow(_link_tiles(n, percent), "a long, b long"))
 
@@ -227,9 +231,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     bands = written(size_bands(members), "ngram-bands")
     near = written(members.join(bands.filter("greatest(blocks, below, above) > 1").select("hub", "band", "blocks"), ["hub", "band"]),
                    "ngram-large")
-    roots = components(tile_links(texts, first_tiles(members, bands).unionByName(representative_tiles(near, bands)), n, percent))
+    # Every document near a large band is in some first tile, so later ones need no other texts.
+    met = written(in_tiles(texts, first_tiles(members, bands).unionByName(representative_tiles(near, bands))), "ngram-texts")
+    roots = components(tile_links(met, n, percent))
     if not near.isEmpty():
-        more = tile_links(texts, remaining_tiles(near, roots), n, percent)
+        more = tile_links(in_tiles(met.select("id", "text"), remaining_tiles(near, roots)), n, percent)
         roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     roots = roots.select(F.col("node").alias("first_id"), "root")
     found = first.select("digest", "first_id").join(roots, "first_id", "left").select(
