@@ -157,6 +157,28 @@ def point_fields(fields: Column) -> Column:
         lambda k, v: (F.lower(k) != STAMP_FIELD) & ~k.isin(*KEY_FIELDS))
 
 
+def pack_points(valid: DataFrame) -> DataFrame:
+    """Each record with its date and one map from point to value text.
+
+    Carries the version (``fetched_at``, ``response_id``, ``record_pos``)
+    that orders replays, plus ``run_id`` and ``ps_id`` of the response.
+    """
+    extra = [c for c in CARRY if c in valid.columns]
+    return valid.select(
+        "device_ps_key", "timestamp", F.to_date("timestamp").alias("reading_date"),
+        "fetched_at", "response_id", "record_pos", *extra,
+        F.transform_values(point_fields(F.col("fields")), lambda k, v: J.as_text(v)).alias("points"))
+
+
+def unpack_points(packed: DataFrame) -> DataFrame:
+    """Long rows of packed records; one without points gives a row with NULL point."""
+    rest = [c for c in packed.columns if c not in ("device_ps_key", "timestamp", "points", "reading_date")]
+    long = packed.select("device_ps_key", "timestamp", "reading_date", *rest,
+                         F.explode_outer("points").alias("point_id", "value_text"))
+    return long.select("device_ps_key", "timestamp", "point_id", J.number_from_text(F.col("value_text")).alias("value"),
+                       "value_text", "reading_date", *rest)
+
+
 def explode_points(valid: DataFrame) -> DataFrame:
     """Long rows: one per device, timestamp and returned point field.
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarmeld.operators import responses as R
-from solarmeld.operators.readings import (STORED_COLUMNS, filter_date_range as _date_range,
-                                          filter_yesterday as _yesterday, latest_per_key,
+from solarmeld.operators.readings import (DEVICE_DAY, STORED_COLUMNS, filter_date_range as _date_range,
+                                          filter_yesterday as _yesterday, newest_points,
                                           resample)
 from solarmeld.operators.runs import FETCH_ACTIONS, fetch_windows
 from solarmeld.session import new_work_dir
@@ -81,27 +81,21 @@ def parse_point_values(spark: SparkSession, root: str) -> DataFrame:
         F.col("value").isNotNull().alias("is_numeric"))
 
 
-def all_reading_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Long rows of every response of every run, repeated landings included.
+def latest_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of every reading key across all fetches.
 
-    Copies of a response produce identical rows, which the newest-per-key
-    step collapses, so no body-level de-duplication shuffle is needed.
+    Copies of a response collapse here, so its body is never shuffled.
     """
-    return R.readings_from(landed.minute_responses(spark, root))
-
-
-def latest_readings(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of every reading key across all fetches."""
-    return latest_per_key(all_reading_rows(spark, root), cluster=["reading_date"]).select(*STORED_COLUMNS)
+    records = R.records(R.entries(R.route(landed.minute_responses(spark, root))))
+    return R.unpack_points(newest_points(R.pack_points(R.valid_records(records)))).select(*STORED_COLUMNS)
 
 
-def run_reading_rows(spark: SparkSession, root: str,
+def run_records(spark: SparkSession, root: str,
                      actions: tuple[str, ...] = FETCH_ACTIONS) -> DataFrame:
-    """Long rows of accepted fetch runs, kept inside each run's day range.
+    """Packed records of accepted fetch runs, kept inside each run's day range.
 
     Responses are joined to the run windows first so
-    that responses of refused runs are never parsed; the day filter runs on
-    records before they are exploded into points.
+    that responses of refused runs are never parsed.
     """
     windows = (fetch_windows(landed.harvest_runs(spark, root))
                .filter(F.col("action").isin(*actions))
@@ -111,16 +105,21 @@ def run_reading_rows(spark: SparkSession, root: str,
     day = F.to_date("timestamp")
     valid = checked.filter(F.col("reason").isNull()
                            & day.between(F.col("start_day"), F.col("end_day")))
-    return R.explode_points(valid)
+    return R.pack_points(valid)
+
+
+def ingested_records(spark: SparkSession, root: str, actions: tuple[str, ...] = FETCH_ACTIONS,
+                     deal_by: tuple[str, ...] = DEVICE_DAY) -> DataFrame:
+    """The readings table as the loads leave it, its points still packed in their records."""
+    return newest_points(run_records(spark, root, actions), deal_by)
 
 
-def ingested_readings(spark: SparkSession, root: str,
-                      actions: tuple[str, ...] = FETCH_ACTIONS) -> DataFrame:
+def ingested_readings(spark: SparkSession, root: str, actions: tuple[str, ...] = FETCH_ACTIONS,
+                      deal_by: tuple[str, ...] = DEVICE_DAY) -> DataFrame:
     """The readings table as the loads leave it: newest row per key over
     every accepted run of the given kinds.  This is the batch form of the
     streaming ingest and the input of the reading reports."""
-    rows = run_reading_rows(spark, root, actions)
-    return latest_per_key(rows, cluster=["reading_date"]).select(*STORED_COLUMNS, "ps_id")
+    return R.unpack_points(ingested_records(spark, root, actions, deal_by)).select(*STORED_COLUMNS, "ps_id")
 
 
 def filter_date_range(spark: SparkSession, root: str, start_date: str = "2025-10-01",

@@ -118,3 +118,34 @@ def test_explode_and_latest_match_bruteforce(spark, data_dir, name):
     got_latest = {(r.device_ps_key, r.timestamp, r.point_id): (r.response_id, r.record_pos, norm(r.value))
                   for r in P.latest_readings(spark, root).collect()}
     assert got_latest == {k: (ver[1], ver[2], norm(v)) for k, (ver, v) in latest.items()}
+
+
+def test_newest_points_shuffles_records_and_not_points(spark):
+    from datetime import date, datetime
+
+    from solarmeld.operators import readings as RD
+    from solarmeld.operators import responses as R
+
+    at, fetched = datetime(2025, 10, 1, 8), [datetime(2025, 10, 2, hour) for hour in range(4)]
+    rows = [
+        # Made up: a record that landed twice, a correction, an explicit null, and two records without points.
+        ("A", at, date(2025, 10, 1), fetched[0], 1, 0, {"p1": "1", "p2": "2"}),
+        ("A", at, date(2025, 10, 1), fetched[0], 1, 0, {"p1": "1", "p2": "2"}),
+        ("A", at, date(2025, 10, 1), fetched[1], 2, 0, {"p1": "5"}),
+        ("A", at, date(2025, 10, 1), fetched[2], 3, 0, {"p3": None}),
+        ("A", at, date(2025, 10, 1), fetched[2], 4, 0, {}),
+        ("A", at, date(2025, 10, 1), fetched[1], 5, 0, {}),
+        ("B", at, date(2025, 10, 1), fetched[0], 1, 0, {"p1": "x"}),
+    ]
+    packed = spark.createDataFrame(rows, "device_ps_key string, timestamp timestamp_ntz, reading_date date, fetched_at timestamp, "
+                                         "response_id long, record_pos int, points map<string,string>")
+    long = R.unpack_points(RD.newest_points(packed))
+    found = {(r.device_ps_key, r.point_id): (r.value_text, r.value, r.response_id) for r in long.collect()}
+    assert long.count() == len(found)
+    assert found == {("A", "p1"): ("5", 5.0, 2), ("A", "p2"): ("2", 2.0, 1), ("A", "p3"): (None, None, 3),
+                     ("A", None): (None, None, 4), ("B", "p1"): ("x", None, 1)}
+    expected = RD.latest_per_key(R.unpack_points(packed))
+    assert sorted(map(str, long.collect())) == sorted(map(str, expected.collect()))
+    # Later groupings by device and day need no shuffle of their own.
+    plan = long.groupBy("device_ps_key", "reading_date", "point_id").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
