@@ -40,7 +40,7 @@ def daily_point_summary(readings: DataFrame) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.avg("value").alias("avg_value"),
-        F.max_by(F.struct("value"), "timestamp")["value"].alias("last_value"))
+        F.max_by("value", "timestamp").alias("last_value"))
 
 
 def devices_without_readings(measurable: DataFrame, readings: DataFrame) -> DataFrame:
