@@ -21,7 +21,7 @@ SLOTS_PER_DAY = 24 * 60 // SLOT_MINUTES
 
 def latest_reading_per_device(readings: DataFrame) -> DataFrame:
     """Each device's latest reading time and how many points it reported then."""
-    per_ts = readings.groupBy("device_ps_key", "timestamp").agg(
+    per_ts = readings.groupBy("device_ps_key", "reading_date", "timestamp").agg(
         F.count("point_id").alias("n_points"), F.count("value").alias("n_numeric"))
     last = per_ts.groupBy("device_ps_key").agg(
         F.max("timestamp").alias("last_ts"),
