@@ -42,7 +42,7 @@ def stale_devices(spark: SparkSession, root: str, as_of=None, max_age_hours: flo
 
 def flatline_points(spark: SparkSession, root: str, min_samples: int = 12) -> DataFrame:
     """Stretches of one repeated numeric value over consecutive samples."""
-    return RP.flatline_points(PR.ingested_readings(spark, root), min_samples)
+    return RP.flatline_points(PR.ingested_readings(spark, root, deal_by=("device_ps_key",)), min_samples)
 
 
 def approx_distinct_devices_per_day(spark: SparkSession, root: str) -> DataFrame:
