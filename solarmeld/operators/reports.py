@@ -165,13 +165,18 @@ def unrequested_points(valid: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_fetched"))
 
 
+def repeated_records(packed: DataFrame) -> DataFrame:
+    """Packed records that share their device and time with another one."""
+    same_time = Window.partitionBy("device_ps_key", "timestamp")
+    return packed.withColumn("_records", F.count(F.lit(1)).over(same_time)).filter("_records > 1").drop("_records")
+
+
 def conflicting_duplicates(points: DataFrame) -> DataFrame:
     """Reading keys delivered more than once with different value texts."""
     rows = points.filter(F.col("point_id").isNotNull())
     agg = rows.groupBy("device_ps_key", "timestamp", "point_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_versions"),
-        (F.count_distinct("value_text")
-         + F.max(F.col("value_text").isNull().cast("int"))).cast("int").alias("n_values"),
+        F.size(F.collect_set(F.struct("value_text"))).alias("n_values"),
         F.max_by(F.struct("value_text"), F.struct("fetched_at", "response_id", "record_pos"))
         ["value_text"].alias("latest_value_text"),
         F.min("fetched_at").alias("first_fetched"),

@@ -75,9 +75,8 @@ def reporting_periods(spark: SparkSession, root: str) -> DataFrame:
     return RP.reporting_periods(PR.ingested_readings(spark, root))
 
 
-def _exploded(spark: SparkSession, root: str) -> DataFrame:
-    routed = R.route(PR.distinct_responses(spark, root))
-    return R.explode_points(R.valid_records(R.records(R.entries(routed))))
+def _valid_records(spark: SparkSession, root: str) -> DataFrame:
+    return R.valid_records(R.records(R.entries(R.route(PR.distinct_responses(spark, root)))))
 
 
 def unrequested_points(spark: SparkSession, root: str) -> DataFrame:
@@ -88,13 +87,16 @@ def unrequested_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Reading keys delivered more than once with different values."""
-    return RP.conflicting_duplicates(_exploded(spark, root))
+    """Reading keys delivered more than once with different values.
+
+    Only records of a repeated device and time are unpacked into points.
+    """
+    return RP.conflicting_duplicates(R.unpack_points(RP.repeated_records(R.pack_points(_valid_records(spark, root)))))
 
 
 def late_arrivals(spark: SparkSession, root: str, late_days: float = 2) -> DataFrame:
     """Per run: how many readings were fetched long after their time."""
-    return RP.late_arrivals(_exploded(spark, root), late_days)
+    return RP.late_arrivals(R.explode_points(_valid_records(spark, root)), late_days)
 
 
 def dst_collisions(spark: SparkSession, root: str) -> DataFrame:
