@@ -120,3 +120,23 @@ def test_stream_monitors_equal_batch(spark, data_dir, scratch):
     want = PL.refresh_devices_table(spark, root).select(
         "device_ps_key", "ps_id", "dev_status", "dev_fault_status", "fetched_at")
     assert sorted(status.collect()) == sorted(want.collect())
+
+
+def test_first_load_equals_a_merge_into_an_empty_table(spark, scratch):
+    from datetime import date, datetime
+
+    from solarmeld import schemas
+    from solarmeld.operators import responses as R
+
+    at, fetched = datetime(2025, 10, 1, 8), datetime(2025, 10, 2)
+    packed = spark.createDataFrame(
+        [("A", at, date(2025, 10, 1), fetched, i, 0, {"p1": str(i), f"p{i}": None}) for i in (2, 3)],
+        "device_ps_key string, timestamp timestamp_ntz, reading_date date, fetched_at timestamp, "
+        "response_id long, record_pos int, points map<string,string>")
+    once, again = f"{scratch}/once", f"{scratch}/again"
+    for warehouse in (once, again, again):
+        assert LD.merge_records(spark, packed, warehouse, [date(2025, 10, 1), None]) == [date(2025, 10, 1)]
+    LD.merge_readings(spark, R.unpack_points(packed), f"{scratch}/merged")
+    tables = [sorted(map(str, spark.read.schema(schemas.READINGS).parquet(f"{path}/readings").collect()))
+              for path in (once, again, f"{scratch}/merged")]
+    assert len(tables[0]) == 3 and tables[0] == tables[1] == tables[2]
