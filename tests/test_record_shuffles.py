@@ -20,3 +20,14 @@ def test_records_are_dealt_out_once(spark, data_dir, job):
     expected = {reports.latest_reading_per_device: 2}.get(job, 1)
     assert len(dealt) == expected
     assert "point_id" not in " ".join(dealt)
+
+
+def test_wide_columns_keep_every_name_and_number(spark):
+    from solarmeld.plans.wide import gather_points, widen
+
+    # Made-up names and values.
+    packed = spark.sql("""SELECT 'A' device_ps_key, timestamp_ntz'2025-10-01 08:00' timestamp, date'2025-10-01' reading_date, points
+        FROM VALUES (map('p1', '0.1', 'P1', '2')), (map('a.b', '1e999', 'x"y', 'none')) t(points)""")
+    wide = widen(gather_points(packed))
+    assert wide.columns == ["device_ps_key", "timestamp", "P1", "a.b", "p1", 'x"y']
+    assert [tuple(row)[2:] for row in wide.collect()] == [(2.0, float("inf"), 0.1, None)]
