@@ -14,6 +14,15 @@ from solarmeld.session import new_work_dir
 from solarmeld.sources import landed
 
 
+# Landed bytes whose records one task sorts: about a million points, or 100 MB in memory.
+BYTES_A_TASK = 2_000_000
+
+
+def record_parts(spark: SparkSession, root: str) -> int:
+    """How many tasks the records of all landed responses are dealt to."""
+    return 1 + landed.table_bytes(spark, root, "minute_responses") // BYTES_A_TASK
+
+
 def distinct_responses(spark: SparkSession, root: str) -> DataFrame:
     """Landed responses with repeated landings (same ``response_id``) collapsed.
 
@@ -87,7 +96,8 @@ def latest_readings(spark: SparkSession, root: str) -> DataFrame:
     Copies of a response collapse here, so its body is never shuffled.
     """
     records = R.records(R.entries(R.route(landed.minute_responses(spark, root))))
-    return R.unpack_points(newest_points(R.pack_points(R.valid_records(records)))).select(*STORED_COLUMNS)
+    packed = R.pack_points(R.valid_records(records))
+    return R.unpack_points(newest_points(packed, parts=record_parts(spark, root))).select(*STORED_COLUMNS)
 
 
 def run_records(spark: SparkSession, root: str,

@@ -31,3 +31,10 @@ def test_wide_columns_keep_every_name_and_number(spark):
     wide = widen(gather_points(packed))
     assert wide.columns == ["device_ps_key", "timestamp", "P1", "a.b", "p1", 'x"y']
     assert [tuple(row)[2:] for row in wide.collect()] == [(2.0, float("inf"), 0.1, None)]
+
+
+def test_records_are_dealt_to_more_tasks_when_there_is_more_to_sort(spark, data_dir, monkeypatch):
+    size = readings.landed.table_bytes(spark, f"{data_dir}/sf0.001", "minute_responses")
+    monkeypatch.setattr(readings, "BYTES_A_TASK", size // 6)
+    plan = readings.resample_readings(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(.*, ([0-9]+)\), REPARTITION_BY_NUM", plan)[0] in ("7", "8")
