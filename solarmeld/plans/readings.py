@@ -121,7 +121,7 @@ def run_records(spark: SparkSession, root: str,
 def ingested_records(spark: SparkSession, root: str, actions: tuple[str, ...] = FETCH_ACTIONS,
                      deal_by: tuple[str, ...] = DEVICE_DAY) -> DataFrame:
     """The readings table as the loads leave it, its points still packed in their records."""
-    return newest_points(run_records(spark, root, actions), deal_by)
+    return newest_points(run_records(spark, root, actions), deal_by, record_parts(spark, root))
 
 
 def ingested_readings(spark: SparkSession, root: str, actions: tuple[str, ...] = FETCH_ACTIONS,

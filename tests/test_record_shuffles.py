@@ -33,8 +33,12 @@ def test_wide_columns_keep_every_name_and_number(spark):
     assert [tuple(row)[2:] for row in wide.collect()] == [(2.0, float("inf"), 0.1, None)]
 
 
-def test_records_are_dealt_to_more_tasks_when_there_is_more_to_sort(spark, data_dir, monkeypatch):
+@pytest.mark.parametrize("job", [
+    readings.resample_readings,
+    readings.ingested_records,
+])
+def test_records_are_dealt_to_more_tasks_when_there_is_more_to_sort(spark, data_dir, monkeypatch, job):
     size = readings.landed.table_bytes(spark, f"{data_dir}/sf0.001", "minute_responses")
     monkeypatch.setattr(readings, "BYTES_A_TASK", size // 6)
-    plan = readings.resample_readings(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"Exchange hashpartitioning\(.*, ([0-9]+)\), REPARTITION_BY_NUM", plan)[0] in ("7", "8")
