@@ -36,6 +36,7 @@ def test_wide_columns_keep_every_name_and_number(spark):
 @pytest.mark.parametrize("job", [
     readings.resample_readings,
     readings.ingested_records,
+    reports.approx_point_quantiles,
 ])
 def test_records_are_dealt_to_more_tasks_when_there_is_more_to_sort(spark, data_dir, monkeypatch, job):
     size = readings.landed.table_bytes(spark, f"{data_dir}/sf0.001", "minute_responses")
