@@ -46,8 +46,8 @@ def flatline_points(spark: SparkSession, root: str, min_samples: int = 12) -> Da
 
 
 def approx_distinct_devices_per_day(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated reporting devices per station and day."""
-    return RP.approx_distinct_devices_per_day(PR.ingested_readings(spark, root))
+    """Estimated reporting devices per station and day; every record left has a reading."""
+    return RP.approx_distinct_devices_per_day(PR.ingested_records(spark, root))
 
 
 def approx_point_quantiles(spark: SparkSession, root: str) -> DataFrame:

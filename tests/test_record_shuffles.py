@@ -43,3 +43,8 @@ def test_records_are_dealt_to_more_tasks_when_there_is_more_to_sort(spark, data_
     monkeypatch.setattr(readings, "BYTES_A_TASK", size // 6)
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"Exchange hashpartitioning\(.*, ([0-9]+)\), REPARTITION_BY_NUM", plan)[0] in ("7", "8")
+
+
+def test_devices_are_counted_from_records(spark, data_dir):
+    plan = reports.approx_distinct_devices_per_day(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "point_id" not in plan
