@@ -247,31 +247,28 @@ def ingest_counts(valid: DataFrame, batches: DataFrame) -> DataFrame:
     b = batches.select("run_id", "batch_start", "batch_end")
     placed = rows.join(b, (rows["run_id"] == b["run_id"])
                        & (F.to_date(rows["slice_start"]).between(b["batch_start"], b["batch_end"])), "left")
-    placed = placed.select(rows["run_id"], "batch_start", "slice_start",
-                           "device_ps_key", "timestamp", "_names")
-    merged = F.array_distinct(F.flatten(F.collect_list("_names"))).alias("_names")
-    # Finest level first; each coarser level merges the name sets of the
-    # level below, so every branch shares the first exchange (reused by the
-    # planner) and the source is read once.
-    per_slice = placed.groupBy("run_id", "batch_start", "slice_start", "device_ps_key", "timestamp").agg(merged)
-    per_batch = per_slice.groupBy("run_id", "batch_start", "device_ps_key", "timestamp").agg(merged)
-    per_run = per_batch.groupBy("run_id", "device_ps_key", "timestamp").agg(merged)
-    out = None
-    for level, keys, per_record in ((2, ["run_id", "batch_start", "slice_start"], per_slice),
-                                    (1, ["run_id", "batch_start"], per_batch),
-                                    (0, ["run_id"], per_run)):
-        # Records outside every batch (a run without accepted dates) count for the run alone.
-        inside = per_record if level == 0 else per_record.filter(F.col("batch_start").isNotNull())
-        counted = inside.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("records"), F.sum(F.size("_names")).cast("long").alias("point_values"))
-        shaped = counted.select(
-            "run_id",
-            (F.col("batch_start") if "batch_start" in keys else F.lit(None).cast("date")).alias("batch_start"),
-            (F.col("slice_start") if "slice_start" in keys else F.lit(None).cast("timestamp_ntz"))
-            .alias("slice_start"),
-            F.lit(level).alias("level"), "records", "point_values")
-        out = shaped if out is None else out.unionByName(shaped)
-    return out
+    # All levels are counted from one grouping, so the records are read once.
+    seen = placed.groupBy(rows["run_id"], "device_ps_key", "timestamp").agg(
+        F.collect_set(F.struct("batch_start", "slice_start", "_names")).alias("_seen"))
+    # Records outside every batch (a run without accepted dates) count for the run alone.
+    inside = F.filter("_seen", lambda s: s["batch_start"].isNotNull())
+    no_date, no_time = F.lit(None).cast("date"), F.lit(None).cast("timestamp_ntz")
+
+    def per_group(level, records, group):
+        """A level's groups of one device and time, each with its number of points."""
+        points = lambda g: F.size(F.array_distinct(F.flatten(F.transform(
+            F.filter(records, lambda s: group(s).eqNullSafe(g)), lambda s: s["_names"]))))
+        return F.transform(F.array_distinct(F.transform(records, group)), lambda g: F.struct(
+            g["batch_start"].alias("batch_start"), g["slice_start"].alias("slice_start"),
+            F.lit(level).alias("level"), points(g).alias("_points")))
+
+    group = lambda batch, slice_start: F.struct(batch.alias("batch_start"), slice_start.alias("slice_start"))
+    counted = seen.select("run_id", F.inline(F.concat(
+        per_group(2, inside, lambda s: group(s["batch_start"], s["slice_start"])),
+        per_group(1, inside, lambda s: group(s["batch_start"], no_time)),
+        per_group(0, F.col("_seen"), lambda s: group(no_date, no_time)))))
+    return counted.groupBy("run_id", "batch_start", "slice_start", "level").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("_points").cast("long").alias("point_values"))
 
 
 def touched_dates(rows: DataFrame) -> DataFrame:

@@ -140,3 +140,30 @@ def test_first_load_equals_a_merge_into_an_empty_table(spark, scratch):
     tables = [sorted(map(str, spark.read.schema(schemas.READINGS).parquet(f"{path}/readings").collect()))
               for path in (once, again, f"{scratch}/merged")]
     assert len(tables[0]) == 3 and tables[0] == tables[1] == tables[2]
+
+
+def test_records_merge_into_stored_readings_by_version(spark, scratch):
+    """Older and newer versions, ties, null points and points that only one side has; made up."""
+    from datetime import date
+
+    from solarmeld import schemas
+    from solarmeld.plans import loads as LD
+
+    def version(response_id):
+        return f"timestamp'2025-10-02 00:00:00Z' fetched_at, {response_id}L response_id, 0 record_pos"
+
+    at = "'A' device_ps_key, timestamp_ntz'2025-10-01 08:00' timestamp, date'2025-10-01' reading_date"
+    old = spark.sql(f"""SELECT {at}, p point_id, 7D value, 'old' value_text, {version(5)}
+        FROM VALUES ('tie'), ('newer'), ('older'), ('kept'), (NULL) t(p)""").select(*schemas.READINGS.fieldNames())
+    LD.merge_readings(spark, old, scratch)
+    packed = spark.sql(f"""SELECT {at}, {version(5)}, map('tie', '1') points UNION ALL
+        SELECT {at}, {version(6)}, map('newer', NULL, 'added', '2') UNION ALL
+        SELECT {at}, {version(4)}, map('older', '3', 'first', 'x') UNION ALL
+        SELECT {at}, {version(3)}, CAST(map() AS map<string, string>)""")
+    for _ in range(2):
+        LD.merge_records(spark, packed, scratch, [date(2025, 10, 1)], 3_000_000)
+        rows = LD.readings_table(spark, scratch).collect()
+        assert len(rows) == 7
+        assert {r.point_id: (r.value, r.value_text, r.response_id) for r in rows} == {
+            "tie": (1.0, "1", 5), "newer": (None, None, 6), "older": (7.0, "old", 5), "kept": (7.0, "old", 5),
+            None: (7.0, "old", 5), "added": (2.0, "2", 6), "first": (None, "x", 4)}
