@@ -20,7 +20,7 @@ BYTES_A_TASK = 2_000_000
 
 def record_parts(spark: SparkSession, root: str) -> int:
     """How many tasks the records of all landed responses are dealt to."""
-    return 1 + landed.table_bytes(spark, root, "minute_responses") // BYTES_A_TASK
+    return max(2, 1 + landed.table_bytes(spark, root, "minute_responses") // BYTES_A_TASK)
 
 
 def distinct_responses(spark: SparkSession, root: str) -> DataFrame:
