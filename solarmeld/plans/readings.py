@@ -16,11 +16,17 @@ from solarmeld.sources import landed
 
 # Landed bytes whose records one task sorts: about a million points, or 100 MB in memory.
 BYTES_A_TASK = 2_000_000
+# The same as text, for bodies that are compressed more than usual.
+TEXT_A_TASK = 16_000_000
 
 
 def record_parts(spark: SparkSession, root: str) -> int:
-    """How many tasks the records of all landed responses are dealt to."""
-    return max(2, 1 + landed.table_bytes(spark, root, "minute_responses") // BYTES_A_TASK)
+    """How many tasks the records of all landed responses are dealt to.
+
+    Files of similar bodies can be many times smaller than their text, so both sizes count.
+    """
+    text = landed.minute_responses(spark, root).agg(F.sum(F.octet_length("body").cast("long"))).first()[0] or 0
+    return max(2, 1 + landed.table_bytes(spark, root, "minute_responses") // BYTES_A_TASK, 1 + text // TEXT_A_TASK)
 
 
 def distinct_responses(spark: SparkSession, root: str) -> DataFrame:

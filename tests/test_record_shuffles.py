@@ -48,3 +48,10 @@ def test_records_are_dealt_to_more_tasks_when_there_is_more_to_sort(spark, data_
 def test_devices_are_counted_from_records(spark, data_dir):
     plan = reports.approx_distinct_devices_per_day(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert "point_id" not in plan
+
+
+def test_well_compressed_bodies_are_dealt_by_their_text(spark, scratch):
+    # Made up: bodies that are far smaller in the file than as text.
+    spark.range(40).selectExpr("id AS response_id", "repeat('x', 1000000) AS body").write.parquet(f"{scratch}/minute_responses.parquet")
+    assert readings.landed.table_bytes(spark, scratch, "minute_responses") < readings.BYTES_A_TASK
+    assert readings.record_parts(spark, scratch) == 1 + 40_000_000 // readings.TEXT_A_TASK
