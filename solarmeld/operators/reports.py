@@ -197,8 +197,7 @@ def late_arrivals(points: DataFrame, late_days: float = 2) -> DataFrame:
 
 def dst_collisions(valid: DataFrame) -> DataFrame:
     """Wall-clock times one device reports twice in one response."""
-    values = F.transform_values(point_fields(F.col("fields")), lambda k, v: J.as_text(v))
-    present = F.map_filter(values, lambda k, v: v.isNotNull())
+    present = F.map_filter(point_fields(F.col("fields")), lambda k, v: v.isNotNull())
     canon = F.to_json(F.array_sort(F.map_entries(present)))
     rows = valid.select("response_id", "device_ps_key", "timestamp", canon.alias("_canon"))
     agg = rows.groupBy("response_id", "device_ps_key", "timestamp").agg(

@@ -100,15 +100,15 @@ def records(device_entries: DataFrame) -> DataFrame:
     """One row per array element, with its checks.
 
     Adds ``record_pos`` (0-based), ``record`` (variant), ``fields`` (the
-    object as a map, NULL when the element is not an object), ``stamp_text``,
-    ``timestamp`` and ``reason`` (NULL for a valid record).
+    object as a map from name to text, NULL when the element is not an object),
+    ``stamp_text``, ``timestamp`` and ``reason`` (NULL for a valid record).
     """
     meta = [c for c in device_entries.columns if c not in ("_entry", "records")]
     exploded = (device_entries.select(*meta, F.posexplode_outer("records").alias("record_pos", "record"))
                 .filter(F.col("record_pos").isNotNull()))
     with_fields = J.evaluate_once(exploded, meta + ["record_pos", "record"],
-                                  fields=J.as_object(F.col("record")))
-    stamp = J.as_text(F.try_element_at(F.col("fields"), F.lit(STAMP_FIELD)))
+                                  fields=J.as_texts(F.col("record")))
+    stamp = F.try_element_at(F.col("fields"), F.lit(STAMP_FIELD))
     checked = J.evaluate_once(with_fields, meta + ["record_pos", "record", "fields"],
                               stamp_text=stamp, timestamp=compact_stamp(stamp))
     reason = (
@@ -151,10 +151,43 @@ def record_rejects(device_entries: DataFrame, checked: DataFrame) -> DataFrame:
 
 
 def point_fields(fields: Column) -> Column:
-    """The record fields that are points."""
+    """The record fields that are points.
+
+    Most names are shorter than any other field's, so their length tells.
+    """
+    shortest = min(map(len, (STAMP_FIELD, *KEY_FIELDS)))
     return F.map_filter(
         fields,
-        lambda k, v: (F.lower(k) != STAMP_FIELD) & ~k.isin(*KEY_FIELDS))
+        lambda k, v: (F.length(k) < shortest) | ((F.lower(k) != STAMP_FIELD) & ~k.isin(*KEY_FIELDS)))
+
+
+def response_facts(routed: DataFrame) -> DataFrame:
+    """Packed records, rejects and statuses in one frame, so that bodies are read once for all.
+
+    Valid records have ``points``.  Others, and device entries that are not
+    lists, have a ``reason`` and the other columns of ``record_rejects``.  The
+    first row of each response, which may have neither, has the rest of its
+    status in ``answer``.
+    """
+    answer = F.struct("attempt", "ps_id", "request", "status", "result_code", _fragment().alias("fragment"))
+    extra = [c for c in CARRY if c in routed.columns]
+    meta = ["response_id", "fetched_at", *extra]
+    exploded = routed.select(*meta, answer.alias("_answer"), F.posexplode_outer("result_data").alias("_place", "device_ps_key", "_entry"))
+    meta += ["_answer", "_place", "device_ps_key"]
+    listed = J.evaluate_once(exploded, [*meta, "_entry"], records=J.as_array(F.col("_entry")))
+    # What is not a list passes as its own only record, and so does a missing or empty one, to keep its row.
+    every = records(listed.select(
+        *meta, F.col("records").isNotNull().alias("_is_list"),
+        (F.col("_entry").isNull() | F.coalesce(F.size("records") == 0, F.lit(False))).alias("_is_empty"),
+        F.when(F.size("records") > 0, F.col("records")).otherwise(F.array("_entry")).alias("records")))
+    reason = F.when(~F.col("_is_empty"), F.when(F.col("_is_list"), F.col("reason")).otherwise(NOT_A_LIST))
+    is_first = (F.coalesce("_place", F.lit(0)) == 0) & (F.col("record_pos") == 0)
+    return every.select(
+        "device_ps_key", "timestamp", F.to_date("timestamp").alias("reading_date"), "fetched_at", "response_id",
+        F.when(F.col("_is_list"), F.col("record_pos")).alias("record_pos"), *extra,
+        F.when(~F.col("_is_empty") & reason.isNull(), point_fields(F.col("fields"))).alias("points"), reason.alias("reason"),
+        F.when(reason.isNotNull(), F.left(F.to_json("record"), F.lit(FRAGMENT_CHARS))).alias("fragment"),
+        F.when(is_first, F.col("_answer")).alias("answer"))
 
 
 def pack_points(valid: DataFrame) -> DataFrame:
@@ -167,7 +200,7 @@ def pack_points(valid: DataFrame) -> DataFrame:
     return valid.select(
         "device_ps_key", "timestamp", F.to_date("timestamp").alias("reading_date"),
         "fetched_at", "response_id", "record_pos", *extra,
-        F.transform_values(point_fields(F.col("fields")), lambda k, v: J.as_text(v)).alias("points"))
+        point_fields(F.col("fields")).alias("points"))
 
 
 def unpack_points(packed: DataFrame) -> DataFrame:
@@ -189,13 +222,12 @@ def explode_points(valid: DataFrame) -> DataFrame:
     extra = [c for c in CARRY if c in valid.columns]
     long = valid.select(
         "device_ps_key", "timestamp", "fetched_at", "response_id", "record_pos", *extra,
-        F.explode_outer(point_fields(F.col("fields"))).alias("point_id", "_pv"),
+        F.explode_outer(point_fields(F.col("fields"))).alias("point_id", "value_text"),
     )
-    text = J.as_text(F.col("_pv"))
     return long.select(
         "device_ps_key", "timestamp", "point_id",
-        J.number_from_text(text).alias("value"),
-        text.alias("value_text"),
+        J.number_from_text(F.col("value_text")).alias("value"),
+        "value_text",
         F.to_date("timestamp").alias("reading_date"),
         "fetched_at", "response_id", "record_pos", *extra,
     )
@@ -210,6 +242,10 @@ def readings_from(responses: DataFrame) -> DataFrame:
     return explode_points(valid_records(records(entries(route(responses)))))
 
 
+def _fragment() -> Column:
+    return F.left(F.coalesce("error", "body"), F.lit(FRAGMENT_CHARS))
+
+
 def response_statuses(responses: DataFrame) -> DataFrame:
     """One row per distinct ``response_id`` with its status.
 
@@ -219,7 +255,7 @@ def response_statuses(responses: DataFrame) -> DataFrame:
     routed = route(responses)
     return routed.select(
         *RESPONSE_META, "request", "status", "result_code",
-        F.left(F.coalesce("error", "body"), F.lit(FRAGMENT_CHARS)).alias("fragment"),
+        _fragment().alias("fragment"),
     ).dropDuplicates(["response_id"])
 
 

@@ -167,3 +167,17 @@ def test_records_merge_into_stored_readings_by_version(spark, scratch):
         assert {r.point_id: (r.value, r.value_text, r.response_id) for r in rows} == {
             "tie": (1.0, "1", 5), "newer": (None, None, 6), "older": (7.0, "old", 5), "kept": (7.0, "old", 5),
             None: (7.0, "old", 5), "added": (2.0, "2", 6), "first": (None, "x", 4)}
+
+
+def test_a_load_reads_bodies_once_in_evenly_dealt_tasks(spark, data_dir, scratch, monkeypatch):
+    from solarmeld.operators import responses as R
+    from solarmeld.operators.runs import fetch_windows
+    from solarmeld.sources import landed
+
+    read = []
+    route = R.route
+    monkeypatch.setattr(R, "route", lambda df, **kept: read.append(df) or route(df, **kept))
+    root = f"{data_dir}/sf0.001"
+    ST.ingest_batch(spark, landed.minute_responses(spark, root), landed.harvest_runs(spark, root), scratch, 0)
+    assert len(read) == 1
+    assert "RepartitionByExpression [response_id" in read[0]._jdf.queryExecution().optimizedPlan().toString()

@@ -131,3 +131,23 @@ def test_parse_runs_once_per_response(spark):
     assert plan.count("parseJson") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert R.readings_from(df).filter(F.col("point_id").isNull()).count() == 1
+
+
+def test_facts_hold_the_same_records_rejects_and_statuses(spark):
+    """Made-up bodies: devices without records, with bad ones, with none at all, and a failed response."""
+    record = {"time_stamp": "20251001080000", "p1": "2.5", "p2": None, "timestamp": "x", "Time_Stamp": "y", "p3": {"a": 1}}
+    rows = [response_row(1, ok_body({"A": [], "B": [record, None, 7, {"p1": "1"}], "C": "text", "D": None})),
+            response_row(2, ok_body({})), response_row(3, {"result_code": "30001"}), response_row(4, ok_body({"A": []}))]
+    routed = R.route(responses_df(spark, rows))
+    ents = R.entries(routed)
+    checked = R.records(ents)
+    facts = R.response_facts(routed)
+    lines = lambda df: sorted(map(str, df.collect()))
+
+    packed = R.pack_points(R.valid_records(checked))
+    assert lines(facts.filter("points IS NOT NULL").select(packed.columns)) == lines(packed) != []
+    rejects = R.record_rejects(ents, checked)
+    assert lines(facts.filter("reason IS NOT NULL").select(rejects.columns)) == lines(rejects) != []
+    statuses = R.response_statuses(responses_df(spark, rows))
+    found = facts.filter("answer IS NOT NULL").select("response_id", "run_id", "fetched_at", "answer.*")
+    assert lines(found.select(statuses.columns)) == lines(statuses) and found.count() == 4
